@@ -123,13 +123,14 @@ def observe_outcomes(parsed: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, fields: tuple[str, ...] = (),
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), distinct: bool = True) -> DataFrame:
     """Distinct records with the landed play-event columns.
 
     ``fields`` adds top-level message fields as text columns, ``keep`` passes
-    raw columns (such as ``line``) through.
+    raw columns (such as ``line``) through.  Streams deduplicate records
+    themselves (with a watermark) and pass ``distinct=False``.
     """
-    parsed = with_parse(distinct_records(records), fields)
+    parsed = with_parse(distinct_records(records) if distinct else records, fields)
     return parsed.select(*RECORD_KEY, "kafka_ts",
                          al.log_time(F.col("line")).alias("log_ts"),
                          "matched", "uid", "ltype", "is_play", "msg_ok", "aid", "atype",
