@@ -148,3 +148,14 @@ def top_items_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_plays_per_item(spark: SparkSession, tables_dir: str, per_item: int = 100,
                           seed: int = 42) -> DataFrame:
     return reports.sample_plays_per_item(plays(spark, tables_dir), per_item, seed)
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that need no log parsing.
+
+DEDUP_LOG_RECORDS_SQL = """
+WITH d AS (SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, line FROM play_log_records),
+r AS (SELECT *, row_number() OVER (PARTITION BY topic, line ORDER BY kafka_ts, kafka_partition, kafka_offset) AS rn,
+             count(*) OVER (PARTITION BY topic, line) AS copies
+      FROM d)
+SELECT topic, kafka_partition, kafka_offset, kafka_ts, line, copies FROM r WHERE rn = 1
+"""
