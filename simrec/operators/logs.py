@@ -127,25 +127,46 @@ def parse_records(records: DataFrame, fields: tuple[str, ...] = (),
     """Distinct records with the landed play-event columns.
 
     ``fields`` adds top-level message fields as text columns, ``keep`` passes
-    raw columns (such as ``line``) through.  Streams deduplicate records
-    themselves (with a watermark) and pass ``distinct=False``.
+    raw columns through (``line`` only for rejected records).  Records are parsed where they are
+    read and deduplicated afterwards: copies of a record parse identically,
+    and the shuffle that finds them then moves the short parsed columns
+    instead of whole log lines.  Streams deduplicate records themselves (with
+    a watermark) and pass ``distinct=False``.
     """
-    parsed = with_parse(distinct_records(records) if distinct else records, fields)
-    return parsed.select(*RECORD_KEY, "kafka_ts",
-                         al.log_time(F.col("line")).alias("log_ts"),
-                         "matched", "uid", "ltype", "is_play", "msg_ok", "aid", "atype",
-                         "error", *fields, *keep)
+    records = spread_small_scan(records)
+    # The raw line is only ever needed for the quarantine of rejected records.
+    kept = [F.when(F.col("error").isNotNull(), F.col(c)).alias(c) if c == "line" else F.col(c)
+            for c in keep]
+    parsed = with_parse(records, fields).select(
+        *RECORD_KEY, "kafka_ts", al.log_time(F.col("line")).alias("log_ts"),
+        "matched", "uid", "ltype", "is_play", "msg_ok", "aid", "atype",
+        "error", *fields, *kept)
+    return distinct_records(parsed) if distinct else parsed
+
+
+def spread_small_scan(records: DataFrame) -> DataFrame:
+    """Spread a batch scan that arrived in fewer splits than the cluster has cores.
+
+    Parsing is CPU-bound, so a large unsplittable file would otherwise be
+    parsed by one task.  Large inputs already come in many splits and are
+    left alone; streams are never touched.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() * 2 <= cores:
+        return records.repartition(cores)
+    return records
 
 
 def parse_play_events(records: DataFrame) -> DataFrame:
     """One play event per distinct record: uid, aid, atype and the error cause."""
-    return with_parse(distinct_records(records)).select(
-        *RECORD_KEY, "uid", "aid", "atype", "error")
+    return parse_records(records).select(*RECORD_KEY, "uid", "aid", "atype", "error")
 
 
 def extract_play_fields(records: DataFrame) -> DataFrame:
     """Log type, play flag and the played item's id and content type per matching record."""
-    return (with_parse(distinct_records(records)).where(F.col("matched"))
+    return (parse_records(records).where(F.col("matched"))
             .select(*RECORD_KEY, "ltype", "is_play", "aid", "atype", "error"))
 
 
