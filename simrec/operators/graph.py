@@ -111,7 +111,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.union(own).where(F.col("hi") != F.col("lo")).distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
               max_iter: int = 400, check_every: int = 10) -> DataFrame:
     """Weighted PageRank with dangling nodes spreading their rank evenly.
 
