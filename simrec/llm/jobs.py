@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import licences, sharding, simhash, tokens
+from simrec.llm import licences, personal, sharding, simhash, tokens
 from simrec.llm.texts import filled, table
 
 
@@ -41,3 +41,12 @@ def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal.find_personal_data(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    kinds = F.concat_ws(",", "base.kind")
+    counts = [F.regexp_count(kinds, F.lit(kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal.span_list("base"), 256).alias("base_sha256"),
+                        personal.span_list("spans").alias("spans"))

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Type of an array of spans; offsets count code points, ends are exclusive.
-SPANS = "array<struct<kind:string,start:int,stop:int,value:string>>"
+SPANS = "array<struct<kind:string,start:int,stop:int,value:string,before:string,after:string>>"
 
 
 def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def matches(text: Column, kind: str, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
-    """All matches of ``pattern`` from the left, without overlaps, for which ``keep`` holds.
+def matches(text: Column, kind: str, pattern: str, context: int = 24) -> Column:
+    """All matches of ``pattern`` from the left, without overlaps, and up to ``context`` characters around each.
 
     The pieces of text between the matches give the offsets: splitting at the
     pattern and extracting it walk the text in the same steps.
@@ -28,19 +26,20 @@ def matches(text: Column, kind: str, pattern: str, keep: Callable[[Column], Colu
     def step(state: Column, item: Column) -> Column:
         start = state["at"] + F.length(item["gap"])
         stop = start + F.length(item["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), item["value"].alias("value"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), item["value"].alias("value"),
+                        F.right(item["gap"], F.lit(context)).alias("before"), F.left(item["next"], F.lit(context)).alias("after"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    # The last gap has no match after it.
-    pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
-                       lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    spans = F.aggregate(pairs, zero, step, lambda s: s["spans"])
-    return F.filter(spans, lambda s: keep(s["value"])) if keep else spans
+    ahead = F.zip_with(F.slice(gaps, 1, F.size(found)), F.slice(gaps, 2, F.size(found)),
+                       lambda g, n: F.struct(g.alias("gap"), n.alias("next")))
+    items = F.zip_with(found, ahead, lambda v, g: F.struct(v.alias("value"), g["gap"].alias("gap"), g["next"].alias("next")))
+    return F.aggregate(items, zero, step, lambda s: s["spans"])
 
 
 def listed(spans: Column, order: list[str]) -> Column:
     """``kind:start:end`` of each span, comma-joined, by start and then kind as in ``order``."""
-    rank = F.lit(order)
     keyed = F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), F.array_position(rank, s["kind"]).alias("rank"), s["stop"].alias("stop"), s["kind"].alias("kind")))
-    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+        s["start"].alias("start"), F.array_position(F.lit(order), s["kind"]).alias("rank"),
+        s["stop"].alias("stop"), s["kind"].alias("kind")))
+    return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
