@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import licences, personal, sharding, simhash, tokens
+from simrec.llm import licences, personal, sharding, simhash, tokens, topk, toxicity
 from simrec.llm.texts import filled, table
 
 
@@ -50,3 +50,20 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.regexp_count(kinds, F.lit(kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal.span_list("base"), 256).alias("base_sha256"),
                         personal.span_list("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that a document is toxic; a fifth of the labels is held out to test the score."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, table(spark, tables_dir, "labels").where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the highest inner product, components in 64ths."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    vectors = table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
+    return topk.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)

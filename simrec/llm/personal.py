@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from simrec.llm.learning import fit_logistic, sigmoid
 from simrec.llm.spans import listed, matches, no_spans
 from simrec.llm.texts import filled
 from simrec.session import cut_lineage
@@ -95,7 +96,7 @@ def reliabilities(codes: np.ndarray, counts: np.ndarray, labelers: int, rounds:
             weight = counts * truth
             rate = (weight @ said + 1) / (weight.sum() + 2)  # one vote each way is assumed beforehand
             odds += sign * (np.log(weight.sum() + 1) + said @ np.log(rate) + (1 - said) @ np.log(1 - rate))
-        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        p = sigmoid(odds)
     return p
 
 
@@ -103,17 +104,10 @@ def train_classifier(codes: np.ndarray, counts: np.ndarray, truth: np.ndarray, l
     """Probabilities of all vote combinations by logistic regression over votes and pairs of votes."""
     def features(c: np.ndarray) -> np.ndarray:
         v = ((c[:, None] >> np.arange(labelers)) & 1).astype(float)
-        pairs = [v[:, i] * v[:, j] for i in range(labelers) for j in range(i)]
-        return np.column_stack([np.ones(len(c)), v, *pairs])
-
-    x, w = features(codes), np.zeros(1 + labelers + labelers * (labelers - 1) // 2)
-    share = counts / max(counts.sum(), 1)
-    for _ in range(50):  # Newton steps with a small ridge, which keeps them finite
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (share * (truth - p)) - 1e-3 * w
-        bend = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(len(w))
-        w = w + np.linalg.solve(bend, slope)
-    return 1 / (1 + np.exp(-np.clip(features(np.arange(1 << labelers)) @ w, -30, 30)))
+        return np.column_stack([v, *[v[:, i] * v[:, j] for i in range(labelers) for j in range(i)]])
+
+    w = fit_logistic(features(codes), truth, counts)
+    return sigmoid(w[0] + features(np.arange(1 << labelers)) @ w[1:])
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
