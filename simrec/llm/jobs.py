@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import licences, personal, sharding, simhash, tokens, topk, toxicity
+from simrec.llm import decontamination, licences, personal, secrets, sharding, simhash, tokens, topk, toxicity, warc
 from simrec.llm.texts import filled, table
+from simrec.session import run_dir
 
 
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +68,34 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = table(spark, tables_dir, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector"))
     return topk.top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), 20)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item that a document holds, with its place and similarity."""
+    found = decontamination.find_items(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), ["doc_id"])
+    return found.withColumnRenamed("item", "item_id")
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document."""
+    found = secrets.find_secrets(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("secrets", lambda s: s["kind"] != "tagged")
+    listed = [F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+              for spans in (base, F.col("secrets"))]
+    kinds = F.concat_ws(",", "secrets.kind")
+    return found.select(
+        "doc_id", *[F.regexp_count(kinds, F.lit(k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")],
+        F.sha2(listed[0], 256).alias("base_sha256"), listed[1].alias("spans"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and report each page's record."""
+    warc.register(spark)
+    folder = run_dir(spark, "warc")
+    warc.as_records(table(spark, tables_dir, "pages"), "page_id", "url", "html").write.format("warc").mode("append").save(folder)
+    full = F.col("record_type") == "response"
+    return spark.read.format("warc").load(folder).select(
+        F.col("record_id").cast("long").alias("page_id"),
+        F.when(full, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(full, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", F.col("refers_to").cast("long").alias("refers_to"))
