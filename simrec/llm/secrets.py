@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.llm.texts import filled, slices
+from simrec.llm.texts import filled, slices, small_batches
 
 #: The kinds in the order in which spans at one place are listed.
 KINDS = ["assign", "access", "hex", "tagged"]
@@ -242,6 +242,7 @@ def find_secrets(docs: DataFrame, text: str = "text", sample: int = SAMPLE, mask
     they are.  ``sample`` texts with long runs of letters or digits, picked by
     a hash, teach the random field; without any it tags nothing.
     """
+    small_batches(docs)
     body = filled(text)
     lessons = docs.where(body.rlike("[0-9A-Za-z]{16}|[0-9]{6}")).select(body.alias("t")).orderBy(F.xxhash64("t")).limit(sample)
     field = learn([r["t"] for r in lessons.collect()])

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simrec.llm.texts import slices
+from simrec.llm.texts import slices, small_batches
 from simrec.operators.graph import connected_components
 from simrec.session import cut_lineage
 
@@ -88,7 +88,9 @@ def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
             # Blanking one bit of the second segment lets it differ there.
             blank = chain.bitwiseAND(F.lit(((1 << 2 * SEGMENT_BITS) - 1) ^ (1 << bit)))
             keys.append(blank + F.lit((first * SEGMENT_BITS + bit) << 2 * SEGMENT_BITS))
-    probes = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+    # Each fingerprint becomes 64 rows, so the few bytes read here deserve many tasks.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = fingerprints.repartition(tasks).select("fingerprint", F.explode(F.array(*keys)).alias("key"))
     sizes = probes.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("fingerprint").alias("lo"), F.max("fingerprint").alias("hi"))
     # Groups of two need no further look; only larger ones gather their members.
     few = sizes.where("n = 2").select(F.col("lo").alias("a"), F.col("hi").alias("b"))
@@ -151,6 +153,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whose id is null if no linked row has one; repeated ids keep a row each.
     An empty table gives an empty result.
     """
+    small_batches(docs)
     marked = cut_lineage(with_fingerprints(docs.select(doc_id, text), text, shingle))
     nodes = marked.groupBy("fingerprint").agg(F.min(doc_id).alias("_least"))
     links = cut_lineage(similar_fingerprints(nodes.select("fingerprint")))

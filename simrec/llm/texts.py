@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: Texts are handled in slices of about this many bytes to bound a task's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -35,6 +35,11 @@ def table(spark, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_batches(df: DataFrame, rows: int = 1000) -> None:
+    """Let Python tasks of the session get whole texts in small batches, which bounds their memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut an array of texts into row ranges of about ``most`` bytes, one row at least."""
     sizes = np.cumsum(np.array(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64))

@@ -26,10 +26,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from simrec.llm.texts import mixed, slices
+from simrec.llm.texts import mixed, slices, small_batches
 
 #: Chunks kept by a worker; when they are full the memory starts afresh, which costs time but no result.
-MOST_KEPT = 1_000_000
+MOST_KEPT = 600_000
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -237,6 +237,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     no tokens and decodes to the empty text; other columns pass as they are,
     nulls and repeated rows included.
     """
+    small_batches(docs)
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
     kept = [c for c in docs.columns if c != text]

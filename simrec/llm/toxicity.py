@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.learning import fit_logistic
-from simrec.llm.texts import slices, word_hashes
+from simrec.llm.texts import slices, small_batches, word_hashes
 from simrec.session import cut_lineage
 
 WORD_BITS = 20
@@ -147,6 +147,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     score.  Null and empty texts get a score like any other, rows with a null
     id too.  Unless both classes have labelled texts every score is 0.
     """
+    small_batches(docs)
     known = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(most_labelled)
