@@ -35,8 +35,10 @@ def object_keys(msg: Column) -> Column:
 
 def is_object(msg: Column, parsed: Column, keys: Column) -> Column:
     """True when ``msg`` is a valid JSON object."""
+    # As the only element of an array, an object cannot have text after it.
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), msg, F.lit("]"))) == 1, F.lit(False))
     return (msg.isNotNull() & keys.isNotNull() & parsed.isNotNull()
-            & parsed[CORRUPT].isNull())
+            & parsed[CORRUPT].isNull() & alone)
 
 
 def count_key(keys: Column, name: str) -> Column:

@@ -33,7 +33,9 @@ def url_decode_strict(value: Column) -> Column:
     """
     decoded = F.try_url_decode(value)
     expected = _count(value, _REPLACEMENT) + _count(value, _ESCAPED_REPLACEMENT)
-    return F.when(_count(decoded, _REPLACEMENT) == expected, decoded)
+    # The decoder lets through escapes such as '%+1' and digits of other scripts.
+    broken = value.rlike(_STRAY_PERCENT)
+    return F.when(~broken & (_count(decoded, _REPLACEMENT) == expected), decoded)
 
 
 def url_encode(value: Column) -> Column:

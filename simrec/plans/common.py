@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from simrec.operators import logs
 from simrec.sources import tables
@@ -32,16 +31,3 @@ def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch` to ``sink``."""
     return (spark.read.schema(schema).option("basePath", sink)
             .parquet(f"{sink.rstrip('/')}/batch_id=*"))
-
-
-def one_scalar(df: DataFrame):
-    """The single value of a one-row, one-column aggregate."""
-    row = df.first()
-    return None if row is None else row[0]
-
-
-def count_where(df: DataFrame, cond) -> int:
-    return df.where(cond).count()
-
-
-__all__ = ["events", "plays", "write_batch", "read_batches", "one_scalar", "count_where", "F"]

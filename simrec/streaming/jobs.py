@@ -1,7 +1,7 @@
 """Streaming jobs: landing, serving recommendations and stream aggregates.
 
-Every job reads the log topics as one stream, drops redelivered copies with a
-broker-time watermark, parses records with the same expressions as the batch
+Every job reads the log topics as one stream, drops redelivered copies however
+late they come, parses records with the same expressions as the batch
 jobs and writes through ``foreachBatch`` into per-batch folders, so a batch
 replayed after a failure replaces its own output.  Progress lives in the
 checkpoint folder: a stopped job resumes where it stopped.
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from simrec.operators import logs, neighbours, recommend
 from simrec.plans.common import read_batches, write_batch
-from simrec.session import run_dir
+from simrec.session import cut_lineage, run_dir
 from simrec.sources import serving_store, tables
 from simrec.sources.tables import PLAY_LOG_SCHEMA
 from simrec.streaming import source
@@ -197,9 +197,9 @@ def preview_stream(spark: SparkSession, path: str, sink: str, checkpoint: str, n
     records = source.read_log_stream(spark, path, **source_options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        raw = batch.limit(n).select(F.lit("raw").alias("kind"), *logs.RECORD_KEY,
-                                    F.col("line").alias("text"))
-        parsed = logs.parse_records(batch, distinct=False).limit(n).select(
+        first = cut_lineage(batch.limit(n))
+        raw = first.select(F.lit("raw").alias("kind"), *logs.RECORD_KEY, F.col("line").alias("text"))
+        parsed = logs.parse_records(first, distinct=False).select(
             F.lit("parsed").alias("kind"), *logs.RECORD_KEY,
             F.to_json(F.struct("uid", "ltype", "aid", "atype", "error")).alias("text"))
         write_batch(raw.unionByName(parsed), sink, batch_id)
@@ -210,11 +210,8 @@ def preview_stream(spark: SparkSession, path: str, sink: str, checkpoint: str, n
 # Bounded runs over a folder of input tables: process everything, return the output.
 
 def _log_path(tables_dir: str) -> str:
-    return tables_dir
-
-
-# The log table as a stream source: its file within the folder of tables.
-_LOG_SOURCE = {"path_glob": "play_log_records.parquet"}
+    """The log table as a stream source, be it one file or a folder of part files."""
+    return f"{tables_dir.rstrip('/')}/play_log_records.parquet*"
 
 
 def _run(spark: SparkSession, job: str) -> str:
@@ -223,15 +220,13 @@ def _run(spark: SparkSession, job: str) -> str:
 
 def read_play_log_stream_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "read_play_log_stream")
-    _finish(read_play_log_stream(spark, _log_path(tables_dir), f"{out}/records", f"{out}/checkpoint",
-                                 **_LOG_SOURCE))
+    _finish(read_play_log_stream(spark, _log_path(tables_dir), f"{out}/records", f"{out}/checkpoint"))
     return read_batches(spark, f"{out}/records", PLAY_LOG_SCHEMA).drop("batch_id")
 
 
 def stream_land_play_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "stream_land_play_events")
-    _finish(land_play_events_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint",
-                                    **_LOG_SOURCE))
+    _finish(land_play_events_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint"))
     return spark.read.option("basePath", f"{out}/events").parquet(f"{out}/events/batch_id=*").drop("batch_id")
 
 
@@ -245,7 +240,7 @@ def stream_recommendations(spark: SparkSession, tables_dir: str,
     kwargs = {"clock": clock} if clock else {}
     snap = RefreshingSnapshot(spark, _snapshot_loader(spark, tables_dir), f"{out}/snapshot", **kwargs)
     _finish(recommendations_stream(spark, _log_path(tables_dir), snap, f"{out}/hits",
-                                   f"{out}/checkpoint", miss_sink=f"{out}/misses", **_LOG_SOURCE))
+                                   f"{out}/checkpoint", miss_sink=f"{out}/misses"))
     return spark.read.option("basePath", f"{out}/hits").parquet(f"{out}/hits/batch_id=*").select(*REC_COLUMNS)
 
 
@@ -253,7 +248,7 @@ def refreshing_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "refreshing_lookup")
     snap = RefreshingSnapshot(spark, _snapshot_loader(spark, tables_dir), f"{out}/snapshot")
     _finish(refreshing_lookup_stream(spark, _log_path(tables_dir), snap, f"{out}/rows",
-                                     f"{out}/checkpoint", **_LOG_SOURCE))
+                                     f"{out}/checkpoint"))
     return spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch_id=*").drop("batch_id")
 
 
@@ -261,7 +256,7 @@ def stream_latest_recommendations(spark: SparkSession, tables_dir: str) -> DataF
     out = _run(spark, "stream_latest_recommendations")
     snapshot = _snapshot_loader(spark, tables_dir)().select("item_key", "neighbours")
     _finish(latest_recommendations_stream(spark, _log_path(tables_dir), snapshot, f"{out}/table",
-                                          f"{out}/checkpoint", **_LOG_SOURCE))
+                                          f"{out}/checkpoint"))
     current = serving_store.current_version(spark, f"{out}/table")
     if current is None:
         return spark.createDataFrame([], "uid string, item_key string, recs array<string>, log_ts timestamp")
@@ -277,14 +272,13 @@ def windowed_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         if close:
             source.write_end_of_input(spark, control)
         _finish(windowed_play_counts_stream(spark, _log_path(tables_dir), control, f"{out}/counts",
-                                            f"{out}/checkpoint", **_LOG_SOURCE))
+                                            f"{out}/checkpoint"))
     schema = "window_start timestamp, window_end timestamp, topic string, n_plays bigint, n_devices bigint"
     return read_batches(spark, f"{out}/counts", schema).drop("batch_id")
 
 
 def preview_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "preview_log_batches")
-    _finish(preview_stream(spark, _log_path(tables_dir), f"{out}/preview", f"{out}/checkpoint",
-                          **_LOG_SOURCE))
+    _finish(preview_stream(spark, _log_path(tables_dir), f"{out}/preview", f"{out}/checkpoint"))
     return spark.read.option("basePath", f"{out}/preview").parquet(f"{out}/preview/batch_id=*")
 

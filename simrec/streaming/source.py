@@ -70,16 +70,15 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *,
     return records.where(F.col("topic").isin(*topics))
 
 
-def drop_redelivered(records: DataFrame, lateness: str = "24 hours") -> DataFrame:
-    """Drop redelivered copies of records across micro-batches.
+def drop_redelivered(records: DataFrame) -> DataFrame:
+    """Drop redelivered copies of records across micro-batches, however late they come.
 
-    A copy carries the same partition, offset and broker time as the
-    original.  State is kept per record key until the broker-time watermark
-    passes it by ``lateness``; broker time grows with the offset inside a
-    partition, so only copies arrive that late, and they are dropped either way.
+    There is no time limit: one partition may lag days behind another, and a
+    watermark, which follows the newest record of any partition, would drop its
+    records unseen.  The state is one short key per record; keep it on disk
+    with ``spark.sql.streaming.stateStore.providerClass`` set to RocksDB.
     """
-    return (records.withWatermark("kafka_ts", lateness)
-            .dropDuplicates([*RECORD_KEY, "kafka_ts"]))
+    return records.dropDuplicates(RECORD_KEY)
 
 
 def end_of_input_stream(spark: SparkSession, control_dir: str) -> DataFrame:
