@@ -28,6 +28,18 @@ def parse_object(msg: Column, fields: list[str] | tuple[str, ...]) -> Column:
     return F.from_json(msg, schema, JSON_OPTIONS)
 
 
+def as_written(msg: Column, text: Column, name: str) -> Column:
+    """The value ``text`` of field ``name``, with a fractional number as the message spells it.
+
+    Parsing turns ``7.10`` into ``7.1`` and ``1e3`` into ``1000.0``; for texts
+    of that form the field's last number in ``msg`` is used if it has the same
+    value.  A field name inside a string has escaped quotes and never matches.
+    """
+    number = F.regexp_extract(msg, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = number.try_cast("double") == text.try_cast("double")
+    return F.when(text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & same, number).otherwise(text)
+
+
 def object_keys(msg: Column) -> Column:
     """Top-level keys of a JSON object, repeats included; NULL otherwise."""
     return F.json_object_keys(msg)

@@ -86,40 +86,38 @@ def with_parse(records: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     aid_null = F.array_contains(keys, "aid") & parsed["aid"].isNull()
     atype_null = F.array_contains(keys, "atype") & parsed["atype"].isNull()
     readable = matched & is_play & msg_ok
+
+    def text(name: str) -> Column:
+        return jm.as_written(F.col("_msg"), parsed[name], name)
+
     cols = {
         "matched": matched,
         "uid": F.col("_uid"),
         "ltype": F.col("_ltype"),
         "is_play": F.when(matched, is_play),
         "msg_ok": F.when(matched, msg_ok),
-        "aid": F.when(readable & ~aid_null, parsed["aid"]),
-        "atype": F.when(readable & ~aid_null & ~atype_null, parsed["atype"]),
+        "aid": F.when(readable & ~aid_null, text("aid")),
+        "atype": F.when(readable & ~aid_null & ~atype_null, text("atype")),
         "error": (F.when(~matched, F.lit(BAD_LINE))
                   .when(is_play & ~msg_ok, F.lit(BAD_JSON))
                   .when(is_play & (aid_null | atype_null), F.lit(NULL_FIELD))),
     }
     for f in fields:
-        cols[f] = F.when(matched & msg_ok, parsed[f])
+        cols[f] = F.when(matched & msg_ok, text(f))
     keep = [c for c in records.columns]
     parsed = staged.select(*keep, *[c.alias(n) for n, c in cols.items()])
-    return observe_outcomes(parsed)
+    return observe_records(parsed)
 
 
-def observe_outcomes(parsed: DataFrame) -> DataFrame:
-    """Count parse outcomes as observed metrics of the query.
+def observe_records(parsed: DataFrame) -> DataFrame:
+    """Count parsed records as an observed metric of the query.
 
-    Besides giving monitoring counts, the metrics node keeps later filters
-    from being pushed into the parse: without it the optimizer would copy the
-    whole parse expression into every filter and projection that uses its
-    outputs.
+    The metrics node also keeps later filters from being pushed into the
+    parse: without it the optimizer would copy the whole parse expression into
+    every filter and projection that uses its outputs.  It refers to no parsed
+    column, so columns that a query does not use are never computed.
     """
-    err = F.col("error")
-    return parsed.observe(
-        f"parse_outcomes_{uuid.uuid4().hex[:12]}",
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(err == F.lit(BAD_LINE), 1)).alias(BAD_LINE),
-        F.count(F.when(err == F.lit(BAD_JSON), 1)).alias(BAD_JSON),
-        F.count(F.when(err == F.lit(NULL_FIELD), 1)).alias(NULL_FIELD))
+    return parsed.observe(f"parsed_{uuid.uuid4().hex[:12]}", F.count(F.lit(1)).alias("records"))
 
 
 def parse_records(records: DataFrame, fields: tuple[str, ...] = (),
@@ -244,7 +242,7 @@ def parse_play_events_legacy(records: DataFrame) -> DataFrame:
     def legacy_text(name: str) -> tuple[Column, Column]:
         n = jm.count_key(keys, name)
         text = (F.when(n == 0, F.lit("None"))
-                .when(n == 1, parsed[name])
+                .when(n == 1, jm.as_written(msg, parsed[name], name))
                 .otherwise(F.concat(F.lit("List("),
                                     F.array_join(jm.all_values_text(msg, name), ", "),
                                     F.lit(")"))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from simrec.config import RECOMMENDABLE_TYPES
 from simrec.functions.jsonmsg import is_decimal_text
 from simrec.functions.timeutil import floor_to, local_day, seconds_between
-from simrec.operators.logs import BAD_LINE, item_key
+from simrec.operators.logs import BAD_JSON, BAD_LINE, RECORD_KEY, item_key
 
 
 def active_devices_daily(events: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def unique_devices_per_item(plays: DataFrame) -> DataFrame:
                                          F.count_distinct("uid").alias("n_devices"))
 
 
-def approx_unique_devices_per_item(plays: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_unique_devices_per_item(plays: DataFrame, rsd: float = 0.03) -> DataFrame:
     """HyperLogLog++ estimate of distinct devices per item (relative error ``rsd``).
 
     The sketches merge map-side and have a fixed size, so the cost does not
@@ -131,6 +131,68 @@ def parse_error_rates(events: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("n_records") / F.sum("n_records").over(per_day))
 
 
+def parse_error_alerts(events: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Topics and queue hours whose share of bad lines or of broken messages exceeds ``threshold``."""
+    error = F.col("error")
+    counts = events.groupBy("topic", floor_to(F.col("kafka_ts"), 3600).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count(F.when(error == F.lit(BAD_LINE), 1)).alias("n_bad_line"),
+        F.count(F.when(error == F.lit(BAD_JSON), 1)).alias("n_bad_json"))
+    shares = counts.withColumns({"bad_line_share": F.col("n_bad_line") / F.col("n_records"),
+                                 "bad_json_share": F.col("n_bad_json") / F.col("n_records")})
+    return shares.where((F.col("bad_line_share") > threshold) | (F.col("bad_json_share") > threshold))
+
+
+def missing_offsets(records: DataFrame, span: int = 100_000) -> DataFrame:
+    """Unbroken runs of offsets that no record has, between a partition's first and last.
+
+    Offsets are compared within stretches of ``span``, and then the ends of
+    neighbouring stretches, so that no task orders a whole partition.
+    """
+    part = ["topic", "kafka_partition"]
+    offsets = (records.select(*RECORD_KEY).distinct()
+               .withColumn("_stretch", F.floor(F.col("kafka_offset") / F.lit(span))))
+    inside = Window.partitionBy(*part, "_stretch").orderBy("kafka_offset")
+    steps = offsets.select(*part, F.col("kafka_offset").alias("_at"),
+                           F.lead("kafka_offset").over(inside).alias("_next"))
+    ends = offsets.groupBy(*part, "_stretch").agg(F.min("kafka_offset").alias("_lo"),
+                                                  F.max("kafka_offset").alias("_hi"))
+    across = Window.partitionBy(*part).orderBy("_stretch")
+    joints = ends.select(*part, F.col("_hi").alias("_at"), F.lead("_lo").over(across).alias("_next"))
+    return (steps.unionByName(joints).where(F.col("_next") - F.col("_at") > 1)
+            .select(*part, (F.col("_at") + 1).alias("first_missing"), (F.col("_next") - 1).alias("last_missing")))
+
+
+def audit_log_offsets(records: DataFrame, missing: DataFrame) -> DataFrame:
+    """Stored, copied and missing records of every queue partition."""
+    part = ["topic", "kafka_partition"]
+    stored = records.groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("_n")).groupBy(*part).agg(
+        F.min("kafka_offset").alias("first_offset"), F.max("kafka_offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("n_records"), (F.sum("_n") - F.count(F.lit(1))).alias("n_copies"))
+    gaps = missing.groupBy(*part).agg(
+        F.sum(F.col("last_missing") - F.col("first_missing") + 1).alias("n_missing"),
+        F.count(F.lit(1)).alias("n_gaps"))
+    return stored.join(gaps, part, "left").fillna(0, ["n_missing", "n_gaps"])
+
+
+def watch_time_interactions(plays: DataFrame, watched: DataFrame) -> DataFrame:
+    """Plays, reports and watched seconds per device and content id, from either source.
+
+    Both sides are counted on their own and added up by key, so neither
+    multiplies the other's rows.
+    """
+    none = F.lit(0).cast("long")
+    played = (plays.where(F.col("uid").isNotNull()).groupBy("uid", "aid")
+              .agg(F.count(F.lit(1)).alias("n_plays"))
+              .select("uid", "aid", "n_plays", none.alias("n_reports"), none.alias("watched_s")))
+    reported = (watched.where(F.col("device.uid").isNotNull())
+                .groupBy(F.col("device.uid").alias("uid"), F.col("play.contentid").alias("aid"))
+                .agg(F.count(F.lit(1)).alias("n_reports"), F.sum("playtime_s").alias("watched_s"))
+                .select("uid", "aid", none.alias("n_plays"), "n_reports", "watched_s"))
+    return played.unionByName(reported).groupBy("uid", "aid").agg(
+        *[F.sum(c).alias(c) for c in ("n_plays", "n_reports", "watched_s")])
+
+
 def plays_by_device_model(events: DataFrame) -> DataFrame:
     """Plays and devices per topic and device model from valid play messages."""
     rows = events.where(F.coalesce(F.col("is_play") & F.col("msg_ok"), F.lit(False)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simrec.functions import jsonmsg as jm
@@ -28,16 +28,20 @@ def decode_sdk_payloads(reports: DataFrame) -> DataFrame:
 
 
 def _with_objects(df: DataFrame) -> DataFrame:
-    """Parse ``decoded`` into ``_top`` (device fields + raw ``value``) and ``_play``."""
+    """Parse ``decoded`` into ``_top`` (device fields) and ``_play`` (NULL unless ``value`` is an object)."""
     top_ok = jm.is_object(F.col("decoded"), F.col("_top"), F.col("_keys"))
-    staged = (df.withColumn("_top", jm.parse_object(F.col("decoded"), DEVICE_FIELDS + ["value"]))
+    staged = (df.withColumn("_top", jm.parse_object(F.col("decoded"), DEVICE_FIELDS))
               .withColumn("_keys", jm.object_keys(F.col("decoded"))))
-    staged = staged.withColumn("_ok", top_ok).withColumn(
-        "_value", F.when(F.col("_ok"), F.col("_top.value")))
-    play_ok = jm.is_object(F.col("_value"), F.col("_play"), F.col("_vkeys"))
-    staged = (staged.withColumn("_play", jm.parse_object(F.col("_value"), PLAY_FIELDS))
-              .withColumn("_vkeys", jm.object_keys(F.col("_value"))))
-    return staged.withColumn("_play_ok", F.coalesce(play_ok, F.lit(False)))
+    # A nested struct stays NULL for a string, even one that holds JSON text.
+    fields = ", ".join(f"`{f}`: string" for f in PLAY_FIELDS)
+    nested = F.from_json(F.col("decoded"), f"struct<value: struct<{fields}>>", jm.JSON_OPTIONS)
+    return (staged.withColumn("_ok", top_ok)
+            .withColumn("_play", F.when(F.col("_ok"), nested["value"]))
+            .withColumn("_play_ok", F.col("_play").isNotNull()))
+
+
+def _text(record: str, name: str) -> Column:
+    return jm.as_written(F.col("decoded"), F.col(record)[name], name)
 
 
 def decode_sdk_reports(reports: DataFrame) -> DataFrame:
@@ -50,18 +54,18 @@ def decode_sdk_reports(reports: DataFrame) -> DataFrame:
              .when(~ok, F.lit(BAD_JSON)))
     return parsed.select(
         "report_id", "received_at", "decoded",
-        F.when(ok, F.col("_top.uid")).alias("uid"),
-        F.when(ok, F.col("_top.itime")).alias("itime"),
-        F.when(play_ok, F.col("_play.contentid")).alias("contentid"),
-        F.when(play_ok, F.col("_play.playtime")).alias("playtime"),
+        F.when(ok, _text("_top", "uid")).alias("uid"),
+        F.when(ok, _text("_top", "itime")).alias("itime"),
+        F.when(play_ok, _text("_play", "contentid")).alias("contentid"),
+        F.when(play_ok, _text("_play", "playtime")).alias("playtime"),
         error.alias("error"), "client_ip", "payload")
 
 
 def parse_fields(decoded: DataFrame) -> DataFrame:
     """Typed device and play structs of decoded reports (column ``decoded``)."""
     parsed = _with_objects(decoded)
-    device = F.when(F.col("_ok"), F.struct(*[F.col("_top")[f].alias(f) for f in DEVICE_FIELDS]))
-    play = F.when(F.col("_play_ok"), F.struct(*[F.col("_play")[f].alias(f) for f in PLAY_FIELDS]))
+    device = F.when(F.col("_ok"), F.struct(*[_text("_top", f).alias(f) for f in DEVICE_FIELDS]))
+    play = F.when(F.col("_play_ok"), F.struct(*[_text("_play", f).alias(f) for f in PLAY_FIELDS]))
     out = parsed.withColumn("device", device).withColumn("play", play)
     playtime = F.col("play.playtime")
     itime = F.col("device.itime")
@@ -70,7 +74,7 @@ def parse_fields(decoded: DataFrame) -> DataFrame:
                                                 F.expr("try_cast(play.playtime AS BIGINT)")))
             .withColumn("itime_ts", F.when(itime_ok, F.try_to_timestamp(
                 F.concat(itime, F.lit(" +0800")), F.lit("yyyy-MM-dd HH:mm:ss Z"))))
-            .drop("_top", "_keys", "_ok", "_value", "_play", "_vkeys", "_play_ok"))
+            .drop("_top", "_keys", "_ok", "_play", "_play_ok"))
 
 
 def parse_sdk_fields(reports: DataFrame) -> DataFrame:
@@ -124,11 +128,16 @@ def dedup_sdk_reports(reports: DataFrame, window_seconds: int = RESEND_WINDOW_SE
     return folded.select("k.report_id", "k.received_at", "payload", "k.resends")
 
 
-def sdk_playtime_by_content(reports: DataFrame) -> DataFrame:
-    """Play time and devices per content id and local day from deduplicated reports."""
+def watched_reports(reports: DataFrame) -> DataFrame:
+    """Parsed reports with a content id and a play time, resends dropped."""
     kept = dedup_sdk_reports(reports)
     parsed = parse_fields(kept.withColumn("decoded", decode_payload(F.col("payload"))))
-    rows = parsed.where(F.col("play.contentid").isNotNull() & F.col("playtime_s").isNotNull())
+    return parsed.where(F.col("play.contentid").isNotNull() & F.col("playtime_s").isNotNull())
+
+
+def sdk_playtime_by_content(reports: DataFrame) -> DataFrame:
+    """Play time and devices per content id and local day from deduplicated reports."""
+    rows = watched_reports(reports)
     return rows.groupBy(F.col("play.contentid").alias("contentid"),
                         local_day(F.col("received_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_reports"),

@@ -75,6 +75,28 @@ def stale_neighbour_lists(store: DataFrame, gap_seconds: int = PUBLISH_GAP_SECON
                     (F.col("last_index") - F.col("publish_index")).cast("int").alias("publishes_missed")))
 
 
+def neighbour_list_history(store: DataFrame) -> DataFrame:
+    """Each key's lists with the time from and until which they were current.
+
+    The ordering window sees one row per key and write time.
+    """
+    writes = (store.groupBy("aid_type", "written_at")
+              .agg(F.max_by(F.struct("aids"), "row_id").alias("_w"))
+              .select("aid_type", "written_at", "_w.aids"))
+    order = Window.partitionBy("aid_type").orderBy("written_at")
+    # In a struct, a NULL list differs from no earlier row.
+    before = F.lag(F.struct("aids")).over(order)
+    begins = before.isNull() | ~before["aids"].eqNullSafe(F.col("aids"))
+    numbered = (writes.withColumn("_begins", begins.cast("int"))
+                .withColumn("_period", F.sum("_begins").over(order)))
+    periods = numbered.groupBy("aid_type", "_period").agg(
+        F.min("written_at").alias("valid_from"), F.first("aids").alias("neighbours"),
+        F.count(F.lit(1)).alias("n_writes"))
+    following = F.lead("valid_from").over(Window.partitionBy("aid_type").orderBy("valid_from"))
+    return periods.select(F.col("aid_type").alias("item_key"), "valid_from",
+                          following.alias("valid_to"), "neighbours", "n_writes")
+
+
 def neighbour_list_stats(snapshot: DataFrame) -> DataFrame:
     """Keys per list length, and how many of them hold blank or padded items."""
     blank = F.exists("neighbours", lambda x: (x == F.lit("")) | (x != F.trim(x)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simrec.operators import logs
 from simrec.sources import tables
+from simrec.sources.serving_store import file_system
 
 
 def events(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
@@ -28,6 +29,9 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
-    """All rows written by :func:`write_batch` to ``sink``."""
+    """All rows written by :func:`write_batch` to ``sink``; none if no batch has run."""
+    fs, folders = file_system(spark, f"{sink.rstrip('/')}/batch_id=*")
+    if not fs.globStatus(folders):
+        return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("basePath", sink)
             .parquet(f"{sink.rstrip('/')}/batch_id=*"))

@@ -102,6 +102,18 @@ def parse_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.parse_error_rates(events(spark, tables_dir))
 
 
+def parse_error_alerts(spark: SparkSession, tables_dir: str, threshold: float = 0.05) -> DataFrame:
+    return reports.parse_error_alerts(events(spark, tables_dir), threshold)
+
+
+def audit_log_offsets(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Records lost or copied per queue partition; ``<output_dir>/missing`` lists the lost offset ranges."""
+    out = (output_dir or run_dir(spark, "audit_log_offsets")).rstrip("/")
+    records = _records(spark, tables_dir)
+    reports.missing_offsets(records).write.mode("overwrite").parquet(f"{out}/missing")
+    return reports.audit_log_offsets(records, spark.read.parquet(f"{out}/missing"))
+
+
 def plays_by_device_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.plays_by_device_model(events(spark, tables_dir, ("mtype",)))
 

@@ -50,6 +50,18 @@ def publish_neighbours(spark: SparkSession, tables_dir: str, target: str | None
     return lists
 
 
+def publish_neighbours_from_text(spark: SparkSession, path: str, target: str | None = None,
+                                 k: int = TOP_K) -> DataFrame:
+    """Publish top-k lists from tab-separated similarity text files at ``path``.
+
+    A malformed line fails the job and leaves the serving table as it was.
+    Returns the rows written.
+    """
+    edges = neighbours.parse_similarity_lines(tables.similarity_text(spark, path))
+    lists = neighbours.neighbour_lists(edges, k)
+    return spark.read.parquet(serving_store.publish(lists, target or run_dir(spark, "serving_table")))
+
+
 def unpack_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return neighbours.unpack_neighbours(_store(spark, tables_dir))
 
@@ -112,6 +124,10 @@ def stale_neighbour_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.stale_neighbour_lists(_store(spark, tables_dir))
 
 
+def neighbour_list_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return store_reports.neighbour_list_history(_store(spark, tables_dir))
+
+
 def neighbour_list_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_reports.neighbour_list_stats(
         neighbours.load_neighbour_snapshot(_store(spark, tables_dir)))

@@ -67,7 +67,8 @@ def played_items_without_lists(spark: SparkSession, tables_dir: str) -> DataFram
 def replay_recommendations(spark: SparkSession, tables_dir: str, batch_seconds: int = 10) -> DataFrame:
     """Recommendations the stream served, with its daily reload schedule replayed in data time."""
     parsed = events(spark, tables_dir)
-    first_batch = parsed.agg(F.min(floor_to(F.col("kafka_ts"), batch_seconds))).first()[0]
+    first_batch = (tables.play_log_records(spark, tables_dir)
+                   .agg(floor_to(F.min("kafka_ts"), batch_seconds)).first()[0])
     plays = logs.plays(parsed)
     served = replay.replay_recommendations(plays, first_batch,
                                            tables.neighbour_store(spark, tables_dir), batch_seconds)

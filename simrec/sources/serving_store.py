@@ -3,8 +3,8 @@
 Each overwrite writes a complete new version folder; readers always pick the
 newest version whose write committed (Spark leaves ``_SUCCESS`` behind on
 commit), so a reader never sees a half-written table and a failed publish
-leaves the previous version in service.  ``append`` adds rows to the current
-version.  A JDBC table can stand in for the folder through
+leaves the previous version in service.  ``append`` writes a new version with
+the current rows and the added ones.  A JDBC table can stand in for the folder through
 :func:`write_jdbc` / :func:`read_jdbc`.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -26,7 +27,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders under ``root``, oldest first."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     jvm = spark.sparkContext._jvm
@@ -54,14 +55,13 @@ def publish(df: DataFrame, root: str, mode: str = "overwrite") -> str:
     """Write ``df`` as the serving table under ``root``; returns the version path.
 
     ``overwrite`` writes a new version that replaces the old one for readers
-    once complete; ``append`` adds the rows to the current version.
+    once complete; ``append`` keeps the current rows in the new version.
     """
     spark = df.sparkSession
     if mode == "append":
         target = current_version(spark, root)
         if target is not None:
-            df.write.mode("append").parquet(target)
-            return target
+            df = spark.read.parquet(target).unionByName(df)
     elif mode != "overwrite":
         raise ValueError(f"unknown publish mode {mode!r}")
     target = new_version_path(root)

@@ -7,6 +7,7 @@ changed upstream file fails loudly instead of shifting columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PLAY_LOG_SCHEMA = T.StructType([
@@ -74,19 +75,9 @@ def sdk_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similarity_text(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless tab-separated similarity files as raw lines.
 
-    Returns the same columns as the ``similarity_lines`` table: the file each
-    line came from, its 1-based line number within that file, and the text.
+    Returns the columns of the ``similarity_lines`` table.  ``line_no`` is NULL:
+    files are read in splits, and numbering their lines would take one task a file.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("source_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.monotonically_increasing_id().alias("_pos"),
-                   F.col("value").alias("line")))
-    # Line numbers restart per file; within a file, ids increase with position.
-    order = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return raw.select("source_file",
-                      F.row_number().over(order).cast("long").alias("line_no"),
-                      "line")
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))

@@ -14,13 +14,16 @@ is how backfills and tests drive them.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from simrec.config import MICROS
+from simrec.functions.timeutil import floor_to
 from simrec.operators import logs, neighbours, recommend
 from simrec.plans.common import read_batches, write_batch
 from simrec.session import cut_lineage, run_dir
@@ -29,6 +32,8 @@ from simrec.sources.tables import PLAY_LOG_SCHEMA
 from simrec.streaming import source
 from simrec.streaming.refresh import RefreshingSnapshot
 
+QUARANTINE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
+                     "line string, error string")
 REC_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "uid", "item_key", "recs"]
 
 
@@ -145,46 +150,84 @@ def latest_recommendations_stream(spark: SparkSession, path: str, snapshot: Data
     return _start(best, checkpoint, handle, trigger, output_mode="update")
 
 
-def windowed_play_counts_stream(spark: SparkSession, path: str, control_dir: str, sink: str,
-                                checkpoint: str, lateness: str = "1 hour",
-                                window: str = "10 minutes", trigger: dict | None = None,
+PLAY_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, uid string, window_start timestamp"
+
+
+def _window_end(window_seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros("window_start") + F.lit(window_seconds * MICROS))
+
+
+def _window_counts(spark: SparkSession, out: str, after: dt.datetime | None, until: dt.datetime | None,
+                   window_seconds: int) -> DataFrame:
+    """Counts of the windows that end after ``after`` and not later than ``until``."""
+    rows = read_batches(spark, f"{out}/plays", PLAY_SCHEMA).withColumn("window_end", _window_end(window_seconds))
+    if after is not None:
+        rows = rows.where(F.col("window_end") > F.lit(after))
+    if until is not None:
+        rows = rows.where(F.col("window_end") <= F.lit(until))
+    return (rows.dropDuplicates(logs.RECORD_KEY).groupBy("window_start", "window_end", "topic")
+            .agg(F.count(F.lit(1)).alias("n_plays"), F.count_distinct("uid").alias("n_devices")))
+
+
+def _closed_until(spark: SparkSession, out: str, batch_id: int, partitions: int | None,
+                  lateness_seconds: int) -> dt.datetime | None:
+    """Windows that end by this time were complete after batch ``batch_id``."""
+    if partitions is None or batch_id < 0:
+        return None
+    clock = F.timestamp_micros(F.unix_micros(F.min("clock")) - F.lit(lateness_seconds * MICROS))
+    seen, until = (spark.read.parquet(f"{out}/clocks/batch_id={batch_id}")
+                   .agg(F.count(F.lit(1)), clock).first())
+    return until if seen >= partitions else None
+
+
+def windowed_play_counts_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
+                                partitions: int | None = None, lateness_seconds: int = 3600,
+                                window_seconds: int = 600, trigger: dict | None = None,
                                 **source_options) -> StreamingQuery:
-    """Plays and distinct devices per topic in event-time windows of log time.
-
-    Plays reaching the queue more than ``lateness`` after their log time are
-    not counted; the log-time watermark with the same delay bounds the state,
-    and each window is written once, when the watermark closes it.  Devices
-    are counted exactly by first counting per (window, topic, device) and
-    then per (window, topic).  ``control_dir`` carries end-of-input markers
-    that close the last windows of a bounded run.
+    """Plays and distinct devices per topic in windows of log time, into ``out/counts``.
+
+    Plays that reach the queue more than ``lateness_seconds`` after their log
+    time are not counted.  A window is written once, when the queue time of the
+    slowest of all ``partitions`` (topics' partitions together) has passed its
+    end by that much: a partition's queue time never runs back, so nothing but
+    copies can follow.  A partition that lags, for days even, therefore holds
+    windows open instead of losing plays.  Without ``partitions`` no window
+    closes while the stream runs; :func:`open_window_counts` gives those.
+
+    Plays wait in ``out/plays``, a folder per batch, and ``out/clocks`` holds
+    each partition's newest queue time, so a repeated batch does the same again.
     """
-    records = source.read_log_stream(spark, path, **source_options).unionByName(
-        source.end_of_input_stream(spark, control_dir))
-    # Copies of a record share its log time, so they are dropped under the
-    # log-time watermark (a stream allows one watermark definition).
-    plays = logs.plays(logs.parse_records(records, distinct=False))
-    lag_us = F.unix_micros("kafka_ts") - F.unix_micros("log_ts")
-    timely = plays.where(F.col("log_ts").isNotNull() & (lag_us <= F.lit(_interval_us(lateness))))
-    distinct_plays = (timely.withWatermark("log_ts", lateness)
-                      .dropDuplicates([*logs.RECORD_KEY, "log_ts"]))
-    per_device = (distinct_plays
-                  .groupBy(F.window("log_ts", window).alias("w"), "topic", "uid")
-                  .agg(F.count(F.lit(1)).alias("n")))
-    counts = (per_device.groupBy(F.window(F.window_time("w"), window).alias("w"), "topic")
-              .agg(F.sum("n").alias("n_plays"), F.count("uid").alias("n_devices"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "topic", "n_plays", "n_devices"))
+    parsed = logs.parse_records(source.read_log_stream(spark, path, **source_options), distinct=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("topic") != F.lit(source.END_OF_INPUT_TOPIC)), sink, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            lag = F.unix_micros("kafka_ts") - F.unix_micros("log_ts")
+            timely = logs.plays(batch).where(lag <= F.lit(lateness_seconds * MICROS))
+            write_batch(timely.select(*logs.RECORD_KEY, "uid",
+                                      floor_to(F.col("log_ts"), window_seconds).alias("window_start")),
+                        f"{out}/plays", batch_id)
+            clocks = batch.select("topic", "kafka_partition", F.col("kafka_ts").alias("clock"))
+            if batch_id > 0:
+                clocks = clocks.unionByName(spark.read.parquet(f"{out}/clocks/batch_id={batch_id - 1}"))
+            write_batch(clocks.groupBy("topic", "kafka_partition").agg(F.max("clock").alias("clock")),
+                        f"{out}/clocks", batch_id)
+        finally:
+            batch.unpersist()
+        until = _closed_until(spark, out, batch_id, partitions, lateness_seconds)
+        if until is not None:
+            after = _closed_until(spark, out, batch_id - 1, partitions, lateness_seconds)
+            write_batch(_window_counts(spark, out, after, until, window_seconds), f"{out}/counts", batch_id)
 
-    return _start(counts, checkpoint, handle, trigger)
+    return _start(parsed, checkpoint, handle, trigger)
 
 
-def _interval_us(text: str) -> int:
-    amount, unit = text.split()
-    seconds = {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}[unit.rstrip("s")]
-    return int(float(amount) * seconds * 1_000_000)
+def open_window_counts(spark: SparkSession, out: str, last_batch: int = -1, partitions: int | None = None,
+                       lateness_seconds: int = 3600, window_seconds: int = 600) -> DataFrame:
+    """Counts so far of the windows still open after batch ``last_batch`` (by default, of all windows)."""
+    after = _closed_until(spark, out, last_batch, partitions, lateness_seconds)
+    return _window_counts(spark, out, after, None, window_seconds).select("window_start", "window_end", "topic",
+                                                                          "n_plays", "n_devices")
 
 
 def preview_stream(spark: SparkSession, path: str, sink: str, checkpoint: str, n: int = 10,
@@ -264,17 +307,18 @@ def stream_latest_recommendations(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def windowed_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the windowed counts over the whole table, then close the last windows."""
+    """Run the windowed counts over the whole table; all windows close where the input ends."""
     out = _run(spark, "windowed_play_counts")
-    control = f"{out}/control"
-    source.prepare_control_dir(spark, control)
-    for close in (False, True):
-        if close:
-            source.write_end_of_input(spark, control)
-        _finish(windowed_play_counts_stream(spark, _log_path(tables_dir), control, f"{out}/counts",
-                                            f"{out}/checkpoint"))
-    schema = "window_start timestamp, window_end timestamp, topic string, n_plays bigint, n_devices bigint"
-    return read_batches(spark, f"{out}/counts", schema).drop("batch_id")
+    query = windowed_play_counts_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint")
+    _finish(query)
+    return open_window_counts(spark, out)
+
+
+def stream_rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine that the landing stream writes."""
+    out = _run(spark, "stream_rejected_log_lines")
+    _finish(land_play_events_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint"))
+    return read_batches(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
 
 
 def preview_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

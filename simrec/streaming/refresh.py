@@ -27,14 +27,14 @@ class RefreshingSnapshot:
     merged with the held snapshot (``keep_missing``: keys missing from the
     fresh read keep their lists) and written as a new Parquet version under
     ``root``, so each batch joins a fixed copy whose lineage is one file scan.
-    The copy is broadcast only when it has at most ``broadcast_limit`` rows.
+    Adaptive execution decides from its measured size whether it is broadcast.
     """
 
     def __init__(self, spark: SparkSession, load: Callable[[], DataFrame], root: str,
                  start: str = REFRESH_START, end: str = REFRESH_END,
                  offset_seconds: int = LOCAL_OFFSET_SECONDS,
                  clock: Callable[[], float] = time.time, min_gap_seconds: float = 0.0,
-                 keep_missing: bool = True, broadcast_limit: int = 2_000_000):
+                 keep_missing: bool = True):
         self.spark = spark
         self.load = load
         self.root = root.rstrip("/")
@@ -43,10 +43,8 @@ class RefreshingSnapshot:
         self.clock = clock
         self.min_gap = min_gap_seconds
         self.keep_missing = keep_missing
-        self.broadcast_limit = broadcast_limit
         self.version: str | None = None
         self.loaded_at: float | None = None
-        self.rows = 0
 
     def in_window(self, now: float) -> bool:
         tod = int(now + self.offset) % 86_400
@@ -68,7 +66,5 @@ class RefreshingSnapshot:
             path = serving_store.new_version_path(self.root)
             fresh.write.parquet(path)
             self.version, self.loaded_at = path, now
-            self.rows = self.spark.read.parquet(path).count()
-        snap = self.spark.read.parquet(self.version).withColumn(
+        return self.spark.read.parquet(self.version).withColumn(
             "loaded_at", F.timestamp_micros(F.lit(int(self.loaded_at * 1_000_000))))
-        return F.broadcast(snap) if self.rows <= self.broadcast_limit else snap

@@ -21,10 +21,6 @@ KAFKA_RECORD_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
-# Topic of the end-of-input marker used to close event-time windows when a
-# bounded backfill has been consumed.
-END_OF_INPUT_TOPIC = "__end_of_input__"
-
 
 def from_kafka_records(raw: DataFrame) -> DataFrame:
     """Kafka source rows to ``topic, kafka_partition, kafka_offset, kafka_ts, line``."""
@@ -79,27 +75,3 @@ def drop_redelivered(records: DataFrame) -> DataFrame:
     with ``spark.sql.streaming.stateStore.providerClass`` set to RocksDB.
     """
     return records.dropDuplicates(RECORD_KEY)
-
-
-def end_of_input_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    """A stream of end-of-input markers dropped into ``control_dir``."""
-    return spark.readStream.schema(PLAY_LOG_SCHEMA).parquet(control_dir)
-
-
-def _marker_line(ts_text: str) -> str:
-    # A play-shaped line so that the marker travels through parsing and filters.
-    return (f'0.0.0.0 - - [{ts_text} +0000] "GET /logger.php?ltype=iphonevv'
-            '&msg=%7B%22aid%22%3A%22end%22%2C%22atype%22%3A%221%22%7D HTTP/1.1" 200 0')
-
-
-def prepare_control_dir(spark: SparkSession, control_dir: str) -> None:
-    """Create the (empty) marker folder so the marker stream can start."""
-    spark.createDataFrame([], PLAY_LOG_SCHEMA).write.mode("append").parquet(control_dir)
-
-
-def write_end_of_input(spark: SparkSession, control_dir: str) -> None:
-    """Drop a far-future marker that moves every event-time watermark past all data."""
-    import datetime as dt
-    far = dt.datetime(2999, 1, 1)
-    row = (END_OF_INPUT_TOPIC, 0, 0, far, _marker_line("01/Jan/2999:00:00:00"))
-    spark.createDataFrame([row], PLAY_LOG_SCHEMA).write.mode("append").parquet(control_dir)

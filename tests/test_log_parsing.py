@@ -38,6 +38,8 @@ CASES = [
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":null,\"atype\":\"1\"}')}", ("u1", None, None, "null_field"), ("u1", "-1", "-1")),
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7\",\"atype\":null}')}", ("u1", "7", None, "null_field"), ("u1", "7", "-1")),
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7\",\"aid\":\"8\",\"atype\":\"2\"}')}", ("u1", "8", "2", None), ("u1", "List(7, 8)", "2")),
+    (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":7.10,\"atype\":1e3}')}", ("u1", "7.10", "1e3", None), ("u1", "7.10", "1e3")),
+    (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7.1\",\"atype\":\"1\"} x')}", ("u1", None, None, "bad_json"), ("u1", "-1", "-1")),
     (f"ltype=iphonevv&uid&msg={BASE_MSG}", (None, "7", "1", None), (None, "7", "1")),
 ]
 

@@ -65,3 +65,16 @@ def test_resend_window(spark):
             (5, t0, "x", "Q"), (6, t0, "x", ""), (7, t0, "x", None)]
     out = sdk.dedup_sdk_reports(spark.createDataFrame(rows, SDK_REPORT_SCHEMA)).collect()
     assert sorted((r["report_id"], r["resends"]) for r in out) == [(1, 1), (3, 1), (5, 0)]
+
+
+def test_values_as_written_and_no_object_inside_a_string(spark):
+    from pyspark.sql import functions as F
+    from simrec.functions.sdkcodec import encode_text
+    # Reports made up for the test.
+    texts = ['{"uid":7.10,"value":{"contentid":1e3,"playtime":5}}', '{"uid":"u","value":"{\\"contentid\\":\\"4\\"}"}', '{"uid":"u","value":[1]}']
+    df = spark.createDataFrame(list(enumerate(texts)), "report_id long, t string").select(
+        "report_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit("").alias("client_ip"), encode_text(F.col("t")).alias("payload"))
+    got = {r["report_id"]: (r["uid"], r["contentid"], r["playtime"], r["error"]) for r in sdk.decode_sdk_reports(df).collect()}
+    assert got == {0: ("7.10", "1e3", "5", None), 1: ("u", None, None, None), 2: ("u", None, None, None)}
+    play = {r["report_id"]: r["play"] for r in sdk.parse_sdk_fields(df).collect()}
+    assert play[0]["contentid"] == "1e3" and play[1] is None and play[2] is None

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -108,3 +109,40 @@ def test_versioned_store_publish_and_append(spark, scratch):
     assert sorted(r[0] for r in serving_store.read_current(spark, root).collect()) == ["k1", "k2"]
     serving_store.publish(b, root)
     assert [r[0] for r in serving_store.read_current(spark, root).collect()] == ["k2"]
+
+
+# Log lines made up for the test.
+def play_line(when, uid, aid):
+    return (f'10.0.0.1 - - [{when:%d/%b/%Y:%H:%M:%S} +0000] "GET /logger.php?ltype=iphonevv&uid={uid}'
+            f'&msg=%7B%22aid%22%3A%22{aid}%22%2C%22atype%22%3A%221%22%7D HTTP/1.1" 200 0')
+
+
+def test_windows_wait_for_the_slowest_partition(spark, scratch):
+    start = dt.datetime(2026, 11, 2)
+    rows, want = defaultdict(list), defaultdict(list)
+    for part in (0, 1):
+        for i in range(60):
+            logged = start + dt.timedelta(minutes=7 * i)
+            late = dt.timedelta(hours=1, seconds=1) if i % 9 == 0 else dt.timedelta(minutes=i % 3)
+            uid = f"u{i % 4}"
+            rows[part].append(("vv_iphone", part, i, logged + late, play_line(logged, uid, i)))
+            if late <= dt.timedelta(hours=1):
+                want[start + (logged - start) // dt.timedelta(minutes=10) * dt.timedelta(minutes=10)].append(uid)
+    folder, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    # The second partition comes only after the first one has ended; copies follow.
+    for piece in (rows[0][:30], rows[0][30:], rows[1][:40], rows[1][40:], rows[0][:5]):
+        spark.createDataFrame(piece, PLAY_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        jobs._finish(jobs.windowed_play_counts_stream(spark, folder, out, os.path.join(scratch, "ckpt"), partitions=2,
+                                                      max_files_per_trigger=1))
+    closed = spark.read.parquet(f"{out}/counts/batch_id=*").collect()
+    still_open = jobs.open_window_counts(spark, out, 4, partitions=2).collect()
+    assert closed and still_open
+    got = [(r["window_start"], r["n_plays"], r["n_devices"]) for r in closed + still_open]
+    assert sorted(got) == sorted((w, len(u), len(set(u))) for w, u in want.items())
+
+
+def test_streamed_quarantine_of_a_folder_table(spark, sf001, scratch):
+    recs = split_into_files(spark, sf001, os.path.join(scratch, "play_log_records.parquet"))
+    columns = [*logs.RECORD_KEY, "kafka_ts", "line", "error"]
+    got = jobs.stream_rejected_log_lines(spark, scratch)
+    assert spark_rows(got, columns) == spark_rows(logs.rejected_log_lines(recs), columns)
