@@ -234,6 +234,19 @@ def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join([*parts, text[at:]])
 
 
+def lessons(texts: DataFrame, most: int) -> list[str]:
+    """At most ``most`` different texts with long runs of letters or digits, picked by a hash.
+
+    The hash first thins the texts out to about twice as many as wanted and
+    copies are merged, so the driver gets no more texts from a larger table.
+    """
+    telling = F.col("text").rlike("[0-9A-Za-z]{16}|[0-9]{6}")
+    share = min(1.0, 2 * most / max(1, texts.where(telling).count()))
+    place = F.xxhash64("text")
+    few = texts.where(place <= int(share * 2**53) * 2**11 - 2**63 - 1).where(telling).distinct()
+    return [r["text"] for r in few.orderBy(place).limit(most).collect()]
+
+
 def find_secrets(docs: DataFrame, text: str = "text", sample: int = SAMPLE, mask: bool = False) -> DataFrame:
     """The columns of ``docs`` and ``secrets``, an array of ``kind, start, stop`` in order.
 
@@ -243,9 +256,7 @@ def find_secrets(docs: DataFrame, text: str = "text", sample: int = SAMPLE, mask
     a hash, teach the random field; without any it tags nothing.
     """
     small_batches(docs)
-    body = filled(text)
-    lessons = docs.where(body.rlike("[0-9A-Za-z]{16}|[0-9]{6}")).select(body.alias("t")).orderBy(F.xxhash64("t")).limit(sample)
-    field = learn([r["t"] for r in lessons.collect()])
+    field = learn(lessons(docs.select(filled(text).alias("text")), sample))
     names = docs.columns
     place = names.index(text)
     schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + ["secrets array<struct<kind:string,start:int,stop:int>>"])
