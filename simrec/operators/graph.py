@@ -149,5 +149,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  .first()["d"])
         if delta is None or delta < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not converge in {max_iter} steps")
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("node").alias("item_key"), (F.col("x") / F.lit(total)).alias("rank"))
