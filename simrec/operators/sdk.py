@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from simrec.config import MICROS
 from simrec.functions import jsonmsg as jm
 from simrec.functions.sdkcodec import decode_payload, encode_text
 from simrec.functions.timeutil import local_day
+from simrec.operators.sequences import session_of, sessionize
+from simrec.session import cut_lineage
 
 # Top-level fields of a decoded report, and fields of its nested play record.
 DEVICE_FIELDS = ["uuid", "imei", "uid", "userid", "androidid", "mac", "mtype", "mos",
@@ -91,41 +94,97 @@ def dedup_sdk_reports(reports: DataFrame, window_seconds: int = RESEND_WINDOW_SE
     """Keep the first receipt of a payload; drop resends within ``window_seconds``.
 
     A report is a resend when the last kept report of the same payload came at
-    most ``window_seconds`` earlier.  Reports of a payload are cut into bursts
-    wherever two consecutive receipts lie further apart than the window (a
-    burst's first report is always kept), and each burst is walked in order
-    with an array fold to decide which reports are kept.
+    most ``window_seconds`` earlier.  Reports are counted per payload digest and
+    time first.  They fall into bursts wherever two receipts lie further apart
+    than the window, and a burst no longer than the window keeps its first
+    report only.  Longer bursts are followed from one kept report to the next
+    (:func:`_kept_times`).  Payload texts join the kept reports at the end.
     """
-    limit_us = window_seconds * 1_000_000
-    rows = reports.where(F.col("payload").isNotNull() & (F.col("payload") != F.lit("")))
-    order = Window.partitionBy("payload").orderBy("received_at", "report_id")
-    prev = F.lag("received_at").over(order)
-    new_burst = (prev.isNull() | ((F.unix_micros("received_at") - F.unix_micros(prev)) > limit_us))
-    running = order.rowsBetween(Window.unboundedPreceding, 0)
-    bursts = (rows.withColumn("_new", new_burst.cast("int"))
-              .withColumn("_burst", F.sum("_new").over(running)))
-    grouped = bursts.groupBy("payload", "_burst").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("received_at").alias("t"),
-                                             "report_id", "received_at"))).alias("_rows"))
-    kept_type = "array<struct<t:bigint,report_id:bigint,received_at:timestamp,resends:bigint>>"
-    init = F.struct(F.lit(None).cast("bigint").alias("last"),
-                    F.array().cast(kept_type).alias("kept"))
-
-    def step(acc, r):
-        is_kept = acc["last"].isNull() | ((r["t"] - acc["last"]) > F.lit(limit_us))
-        kept = acc["kept"]
-        bumped = F.concat(
-            F.slice(kept, 1, F.size(kept) - 1),
-            F.array(F.element_at(kept, -1).withField(
-                "resends", F.element_at(kept, -1)["resends"] + F.lit(1))))
-        appended = F.concat(kept, F.array(F.struct(
-            r["t"].alias("t"), r["report_id"].alias("report_id"),
-            r["received_at"].alias("received_at"), F.lit(0).cast("bigint").alias("resends"))))
-        return F.struct(F.when(is_kept, r["t"]).otherwise(acc["last"]).alias("last"),
-                        F.when(is_kept, appended).otherwise(bumped).alias("kept"))
-
-    folded = grouped.select("payload", F.explode(F.aggregate("_rows", init, step)["kept"]).alias("k"))
-    return folded.select("k.report_id", "k.received_at", "payload", "k.resends")
+    limit = window_seconds * MICROS
+    rows = (reports.where(F.col("payload").isNotNull() & (F.col("payload") != F.lit("")))
+            .select("report_id", "received_at", "payload", F.sha2("payload", 256).alias("_digest")))
+    times = (rows.groupBy("_digest", "received_at")
+             .agg(F.min("report_id").alias("report_id"), F.count(F.lit(1)).alias("_n")))
+    buckets, bursts = sessionize(times, "_digest", "received_at", window_seconds)
+    lasts = F.unix_micros("session_end") - F.unix_micros("session_start")
+    long = bursts.where(lasts > limit).select("_digest", "session_start")
+    burst_times = session_of(times, buckets, "_digest", "received_at", window_seconds)
+    walked = cut_lineage(burst_times.join(long, ["_digest", "session_start"], "left_semi")
+                         .withColumn("_t", F.unix_micros("received_at")))
+    short = (burst_times.join(long, ["_digest", "session_start"], "left_anti")
+             .groupBy("_digest", "session_start")
+             .agg(F.min_by("report_id", "received_at").alias("report_id"), (F.sum("_n") - 1).alias("resends"))
+             .withColumnRenamed("session_start", "received_at"))
+    kept = short.unionByName(_count_resends(walked, _kept_times(walked, limit), limit))
+    # The join's keys tell repeated rows apart from one another, so that a report stays a single row.
+    keys = ["_digest", "received_at", "report_id"]
+    return (kept.join(rows.dropDuplicates(keys), keys)
+            .select("report_id", "received_at", "payload", "resends"))
+
+
+def _bucket(limit: int) -> Column:
+    """Number of the time slice of width ``limit``; a slice holds at most one kept report of a payload."""
+    return F.floor(F.col("_t") / F.lit(limit)).cast("long")
+
+
+def _kept_times(times: DataFrame, limit: int) -> DataFrame:
+    """Which receipts (``_digest, _t``) of long bursts are kept.
+
+    Every receipt points to the first one more than ``limit`` microseconds
+    later, and the kept ones are those reached from a burst's first.  Pointers
+    double their reach in each step, so a burst of n kept reports takes
+    log2(n) joins on (payload, time), which no single payload can overload.
+    """
+    first = times.where(F.col("received_at") == F.col("session_start")).select("_digest", "_t")
+    kept = cut_lineage(first)
+    found = kept.count()
+    if not found:
+        return kept
+    jumps = cut_lineage(_next_times(times, limit))
+    while True:
+        reached = kept.join(jumps, ["_digest", "_t"]).select("_digest", F.col("_next").alias("_t"))
+        kept = cut_lineage(kept.unionByName(reached).distinct())
+        before, found = found, kept.count()
+        if found == before:
+            return kept
+        onward = jumps.select("_digest", F.col("_t").alias("_next"), F.col("_next").alias("_after"))
+        jumps = cut_lineage(jumps.join(onward, ["_digest", "_next"]).select("_digest", "_t", F.col("_after").alias("_next")))
+
+
+def _next_times(times: DataFrame, limit: int) -> DataFrame:
+    """For each receipt the first of its burst more than ``limit`` later, where there is one.
+
+    It lies in the next time slice or is the first of a later slice, so a
+    window over one slice and one over a row per slice find it.
+    """
+    own = times.select("_digest", "session_start", _bucket(limit).alias("_b"), "_t", F.col("_t").alias("_value"))
+    asked = own.select("_digest", "session_start", (F.col("_b") + 1).alias("_b"), (F.col("_t") + limit).alias("_t"),
+                       F.lit(None).cast("long").alias("_value"))
+    later = (Window.partitionBy("_digest", "session_start", "_b").orderBy("_t")
+             .rangeBetween(1, Window.unboundedFollowing))
+    near = own.unionByName(asked).withColumn("_next", F.min("_value").over(later)).where(F.col("_value").isNull())
+    slices = own.groupBy("_digest", "session_start", "_b").agg(F.min("_t").alias("_lo"))
+    in_order = Window.partitionBy("_digest", "session_start").orderBy("_b")
+    after = slices.select("_digest", "session_start", "_b", F.lead("_b").over(in_order).alias("_nb"), F.lead("_lo").over(in_order).alias("_lo"))
+    # A receipt asks in the slice after its own; if that has no answer, the first slice beyond it has.
+    beyond = after.withColumn("_skip", F.when(F.col("_nb") == F.col("_b") + 1, F.lead("_lo").over(in_order)).otherwise(F.col("_lo")))
+    return (near.withColumn("_b", F.col("_b") - 1).join(beyond, ["_digest", "session_start", "_b"])
+            .select("_digest", (F.col("_t") - limit).alias("_t"), F.coalesce("_next", "_skip").alias("_next"))
+            .where(F.col("_next").isNotNull()))
+
+
+def _count_resends(times: DataFrame, kept: DataFrame, limit: int) -> DataFrame:
+    """The kept receipts with the number of reports up to the next kept one."""
+    slices = kept.select("_digest", _bucket(limit).alias("_b"), F.col("_t").alias("_kept"))
+    parts = (times.withColumn("_b", _bucket(limit)).join(slices, ["_digest", "_b"], "left")
+             .withColumn("_own", F.coalesce(F.col("_t") >= F.col("_kept"), F.lit(False)))
+             .groupBy("_digest", "_b", "_own")
+             .agg(F.sum("_n").alias("_n"), F.min(F.when(F.col("_own"), F.struct("_t", "received_at", "report_id"))).alias("_first")))
+    # Reports before a slice's kept one belong to the kept one of an earlier slice.
+    so_far = Window.partitionBy("_digest").orderBy("_b", "_own").rowsBetween(Window.unboundedPreceding, 0)
+    return (parts.withColumn("_first", F.last("_first", ignorenulls=True).over(so_far))
+            .groupBy("_digest", "_first").agg((F.sum("_n") - 1).alias("resends"))
+            .select("_digest", "_first.received_at", "_first.report_id", "resends"))
 
 
 def watched_reports(reports: DataFrame) -> DataFrame:

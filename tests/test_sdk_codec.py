@@ -1,6 +1,7 @@
 """SDK payload decoding, parsing and the codec round trip."""
 
 import datetime as dt
+import random
 
 from simrec.operators import sdk
 from simrec.sources.tables import SDK_REPORT_SCHEMA
@@ -78,3 +79,27 @@ def test_values_as_written_and_no_object_inside_a_string(spark):
     assert got == {0: ("7.10", "1e3", "5", None), 1: ("u", None, None, None), 2: ("u", None, None, None)}
     play = {r["report_id"]: r["play"] for r in sdk.parse_sdk_fields(df).collect()}
     assert play[0]["contentid"] == "1e3" and play[1] is None and play[2] is None
+
+
+def test_resends_follow_the_last_kept_report(spark):
+    """Bursts of made-up payloads, one of them with most of the rows, against a walk in plain Python."""
+    rnd = random.Random(4)
+    rows, start = [], dt.datetime(2026, 11, 2)
+    for payload, n in [("hot", 700), ("b", 40), ("c", 3), ("d", 1)]:
+        t = start
+        for _ in range(n):
+            t += dt.timedelta(seconds=rnd.choice([0, 1, 7, 30, 60, 119, 120, 121]), microseconds=rnd.choice([0, 0, 1]))
+            rows.append((len(rows), t, None, payload))
+    rows += [(len(rows), start, None, None), (len(rows) + 1, start, None, "")]
+    want = {}
+    for payload in "hot", "b", "c", "d":
+        last = None
+        for at, report in sorted((r[1], r[0]) for r in rows if r[3] == payload):
+            if last is None or at - want[last][0] > dt.timedelta(seconds=120):
+                last = report
+                want[last] = [at, payload, 0]
+            else:
+                want[last][2] += 1
+    table = spark.createDataFrame(rows, "report_id long, received_at timestamp, client_ip string, payload string")
+    got = {r["report_id"]: [r["received_at"], r["payload"], r["resends"]] for r in sdk.dedup_sdk_reports(table).collect()}
+    assert got == want
