@@ -60,7 +60,14 @@ def _undirected(edges: DataFrame) -> DataFrame:
             .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every node's connected component and the number of nodes in it."""
+    labelled = component_labels(edges)
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("item_key", "component", "component_size")
+
+
+def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest key of its connected component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
@@ -82,11 +89,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     else:
         raise RuntimeError("connected components did not converge")
     labels = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    labelled = (nodes.join(labels, "node", "left")
-                .select("node", F.coalesce("component", "node").alias("component")))
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "component").select(
-        F.col("node").alias("item_key"), "component", "component_size")
+    return nodes.join(labels, "node", "left").select(
+        F.col("node").alias("item_key"), F.coalesce("component", "node").alias("component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-              max_iter: int = 400, check_every: int = 10) -> DataFrame:
+              max_iter: int = 400, check_every: int = 20) -> DataFrame:
     """Weighted PageRank with dangling nodes spreading their rank evenly.
 
     Iterates x <- (1 - damping)/N + damping * P x without the dangling term
@@ -131,17 +135,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     nodes = (edges.select(a.alias("node")).union(edges.select(b.alias("node"))).distinct())
     nodes = cut_lineage(nodes)
     n = nodes.count()
-    base = (1.0 - damping) / n
+    base = nodes.select("node", F.lit((1.0 - damping) / n).alias("x"))
     x = cut_lineage(nodes.withColumn("x", F.lit(1.0 / n)))
     done = 0
     while done < max_iter:
         prev = x
         for _ in range(check_every):
             flow = (trans.join(x.withColumnRenamed("node", "src"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("x") * F.col("p")).alias("_in")))
-            x = (nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0)))
-                         .alias("x")))
+                    .select(F.col("dst").alias("node"), (F.lit(damping) * F.col("x") * F.col("p")).alias("x")))
+            x = base.unionByName(flow).groupBy("node").agg(F.sum("x").alias("x"))
         x = cut_lineage(x)
         done += check_every
         delta = (x.join(prev.withColumnRenamed("x", "_p"), "node")
