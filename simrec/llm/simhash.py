@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.texts import slices, small_batches
-from simrec.operators.graph import connected_components
+from simrec.operators.graph import component_labels
 from simrec.session import cut_lineage
 
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     marked = cut_lineage(with_fingerprints(docs.select(doc_id, text), text, shingle))
     nodes = marked.groupBy("fingerprint").agg(F.min(doc_id).alias("_least"))
     links = cut_lineage(similar_fingerprints(nodes.select("fingerprint")))
-    parts = connected_components(links.select(F.col("a").alias("item_key"), F.col("b").alias("neighbour_key")))
+    parts = component_labels(links.select(F.col("a").alias("item_key"), F.col("b").alias("neighbour_key")))
     linked = parts.select(F.col("item_key").alias("fingerprint"), F.col("component").alias("_part"))
     # Only linked fingerprints are regrouped; the others are their own component.
     joined = nodes.join(linked, "fingerprint", "left")
