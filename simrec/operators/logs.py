@@ -27,8 +27,12 @@ EVENT_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "log_ts
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per record: redelivered copies share (topic, partition, offset)."""
-    return records.dropDuplicates(RECORD_KEY)
+    """One row per record: redelivered copies share (topic, partition, offset).
+
+    Written as a grouping, since ``exceptAll`` fails on what ``dropDuplicates`` returns.
+    """
+    rest = [F.first(c).alias(c) for c in records.columns if c not in RECORD_KEY]
+    return records.groupBy(*RECORD_KEY).agg(*rest).select(*records.columns)
 
 
 def split_access_lines(records: DataFrame) -> DataFrame:
