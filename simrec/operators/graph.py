@@ -8,23 +8,19 @@ from pyspark.sql import functions as F
 from simrec.session import cut_lineage
 
 
-def edge_quality_report(lines: DataFrame, edges: DataFrame) -> DataFrame:
+def edge_quality_report(edges: DataFrame) -> DataFrame:
     """Per source file: lines, items, self-edges, repeated pairs, extra fields, score range.
 
-    ``lines`` are the raw lines and ``edges`` their parsed form (same
-    ``source_file, line_no`` keys).
+    ``edges`` are parsed lines that kept ``n_fields``, the number of fields of the line.
     """
     pair_lines = edges.groupBy("item_key", "neighbour_key").agg(F.count(F.lit(1)).alias("_n"))
-    tabs = F.size(F.split(F.col("line"), "\t", -1)) - 1
-    extra = lines.select("source_file", "line_no", (tabs > 2).alias("_extra"))
-    rows = (edges.join(pair_lines, ["item_key", "neighbour_key"])
-            .join(extra, ["source_file", "line_no"]))
+    rows = edges.join(pair_lines, ["item_key", "neighbour_key"])
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("item_key").alias("n_items"),
         F.count(F.when(F.col("item_key") == F.col("neighbour_key"), 1)).alias("n_self"),
         F.count(F.when(F.col("_n") > 1, 1)).alias("n_repeated"),
-        F.count(F.when(F.col("_extra"), 1)).alias("n_extra"),
+        F.count(F.when(F.col("n_fields") > 3, 1)).alias("n_extra"),
         F.min("score").alias("min_score"), F.max("score").alias("max_score"))
 
 

@@ -263,5 +263,4 @@ def parse_play_events_legacy(records: DataFrame) -> DataFrame:
     uid = (F.when(~matched, sentinel)
            .when(al.has_param(params, "uid"), al.param(params, "uid"))
            .otherwise(F.lit("-")))
-    return distinct_records(records).select(*RECORD_KEY, uid.alias("uid"),
-                                            aid.alias("aid"), atype.alias("atype"))
+    return distinct_records(records.select(*RECORD_KEY, uid.alias("uid"), aid.alias("aid"), atype.alias("atype")))

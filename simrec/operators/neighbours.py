@@ -11,10 +11,10 @@ from simrec.functions.jsonmsg import is_decimal_text
 EDGE_COLUMNS = ["item_key", "neighbour_key", "score"]
 
 
-def parse_similarity_lines(lines: DataFrame) -> DataFrame:
+def parse_similarity_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed edges from raw ``item<TAB>neighbour<TAB>score[<TAB>...]`` lines.
 
-    Fields after the third are ignored.  A line with fewer than three fields
+    Fields after the third are ignored; ``keep`` names columns to pass through.  A line with fewer than three fields
     or a score that is not decimal notation fails the whole run: the check is
     a filter that raises, so it runs even when the score column is pruned.
     """
@@ -29,7 +29,7 @@ def parse_similarity_lines(lines: DataFrame) -> DataFrame:
         "source_file", "line_no",
         F.element_at(fields, 1).alias("item_key"),
         F.element_at(fields, 2).alias("neighbour_key"),
-        F.element_at(fields, 3).cast("double").alias("score"))
+        F.element_at(fields, 3).cast("double").alias("score"), *keep)
 
 
 def top_k_neighbours(edges: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -18,12 +18,12 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Client address and raw query of every distinct record (NULL for other shapes)."""
-    return logs.split_access_lines(logs.distinct_records(_records(spark, tables_dir)))
+    return logs.distinct_records(logs.split_access_lines(_records(spark, tables_dir)))
 
 
 def decode_query_params(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded request parameters of every distinct record."""
-    return logs.decode_query_params(logs.distinct_records(_records(spark, tables_dir)))
+    return logs.distinct_records(logs.decode_query_params(_records(spark, tables_dir)))
 
 
 def extract_play_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

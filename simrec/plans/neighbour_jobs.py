@@ -96,8 +96,8 @@ def upsert_neighbours(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def edge_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = tables.similarity_lines(spark, tables_dir)
-    return graph.edge_quality_report(lines, neighbours.parse_similarity_lines(lines))
+    lines = tables.similarity_lines(spark, tables_dir).withColumn("n_fields", F.size(F.split("line", "\t", -1)))
+    return graph.edge_quality_report(neighbours.parse_similarity_lines(lines, keep=("n_fields",)))
 
 
 def asymmetric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
