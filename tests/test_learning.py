@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from simrec.operators import graph, neighbours, similarity
+from simrec.operators import factorization, graph, neighbours, similarity
 from simrec.operators.pairs import item_pairs
 from simrec.operators.sequences import session_of, sessionize, with_next
 
@@ -168,3 +168,31 @@ def test_malformed_similarity_line_fails(spark):
     bad_score = spark.createDataFrame([("f", 1, "a\tb\tx")], "source_file string, line_no long, line string")
     with pytest.raises(Exception, match="malformed similarity line"):
         neighbours.parse_similarity_lines(bad_score).count()
+
+
+def test_latent_factor_recommendations(spark):
+    rnd = random.Random(6)
+    counts = {(f"u{u}", f"{rnd.randint(0, 19) * 4 + u % 4}_1"): rnd.randint(1, 9) for u in range(60) for _ in range(12)}
+    counts |= {("hot", f"{i}_1"): 1 for i in range(78)}
+    table = spark.createDataFrame([(*k, n) for k, n in counts.items()], "uid string, item_key string, n_plays long")
+    model, uids, items = factorization.train(table, rank=6)
+    catalogue = {i for _, i in counts}
+
+    def factors(rows, ids, name):
+        names = {r[f"{name}_id"]: r[name] for r in ids.collect()}
+        return {names[r["id"]]: np.array(r["features"]) for r in rows.collect()}
+
+    users, vectors = factors(model.userFactors, uids, "uid"), factors(model.itemFactors, items, "item_key")
+    near = factorization.similar_items(model, items, 3).collect()
+    assert sorted((r["item_key"], r["rank"]) for r in near) == sorted((i, k) for i in catalogue for k in (1, 2, 3))
+    found = {}
+    for r in factorization.recommend_unplayed(model, uids, items, table.select("uid", "item_key"), 10).collect():
+        assert math.isclose(r["score"], users[r["uid"]] @ vectors[r["item_key"]], abs_tol=1e-5)
+        found.setdefault(r["uid"], set()).add(r["item_key"])
+    shared = total = 0
+    for uid, vector in users.items():
+        fresh = {i for i in catalogue if (uid, i) not in counts}
+        best = sorted(fresh, key=lambda i: -(vector @ vectors[i]))[:10]
+        assert found.get(uid, set()) <= fresh and len(found.get(uid, ())) == len(best)
+        shared, total = shared + len(found.get(uid, set()) & set(best)), total + len(best)
+    assert shared >= 0.85 * total
