@@ -10,14 +10,16 @@ the whole text and over its most telling passages, since a few words can make a
 long text toxic.  A logistic regression on labelled texts that the models have
 not seen turns these figures into a probability.
 
-Words are hashed into tables of fixed size, which every task can hold.  How
-many different words stand before a word is read off a 64-bit sketch (linear
-counting), which merges across tasks by a bitwise or.
+Words and pairs of words stand for themselves as 64-bit hashes.  Pairs are
+counted over all texts, in buckets that any number of tasks can share.  Tasks
+that judge texts get only the words that tell the classes apart.  These occur
+in the labelled sample, whose size is bounded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from simrec.llm.learning import fit_logistic
-from simrec.llm.texts import slices, small_batches, word_hashes
+from simrec.llm.texts import mixed, slices, small_batches, word_hashes
 from simrec.session import cut_lineage
 
-WORD_BITS = 20
-CELLS = 1 << WORD_BITS
-
 #: Taken off the number of texts that hold a word; words in no more texts of a class say nothing about it.
 DISCOUNT = 3.0
 
@@ -40,62 +39,131 @@ PASSAGES = (1, 4)
 #: At most so many labelled texts teach the classes; the shared backoff counts come from all texts.
 MOST_LABELLED = 200_000
 
-#: The tables travel in blocks of so many cells.
-BLOCK = 4096
+#: Pairs of words are dealt into so many buckets (a power of two) by their hash.
+BUCKET_BITS = 12
+
+#: A task passes its pairs on when it holds so many.
+MOST_HELD = 6_000_000
+
+
+def places(hashes: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Each word's place among the sorted ``telling`` words; their number stands for any other word."""
+    if not len(telling):
+        return np.zeros(len(hashes), np.int32)
+    at = np.searchsorted(telling, hashes)
+    return np.where(telling[np.minimum(at, len(telling) - 1)] == hashes, at, len(telling)).astype(np.int32)
+
 
+def _distinct(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted different rows of two columns: a hash, and the place of a pair's second word."""
+    keys, place = (np.concatenate(c) for c in zip(*parts, strict=True))
+    order = np.lexsort((place, keys))
+    keys, place = keys[order], place[order]
+    new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (place[1:] != place[:-1])))
+    return keys[new], place[new]
 
-def _cells(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every word's cell, a bit that stands for the word before it, and the text it is from."""
-    hashes, text_of = word_hashes(texts)
-    before = np.zeros_like(hashes)
-    before[1:] = np.where(text_of[1:] == text_of[:-1], hashes[:-1], np.uint64(0))
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), np.uint64(1) << (before & np.uint64(63)), text_of
 
+def _merged(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows of many parts, of which only a few are held at once."""
+    held, n, most = [], 0, MOST_HELD
+    for part in parts:
+        held.append(part)
+        n += len(part[0])
+        if n >= most:
+            held = [_distinct(held)]
+            n = len(held[0][0])
+            most = max(MOST_HELD, 2 * n)
+    return _distinct(held)
 
-class Counts:
-    """How many ordinary and toxic texts hold each word, and sketches of the words before it."""
 
-    def __init__(self) -> None:
-        self.tables = {"0": np.zeros(CELLS, np.int64), "1": np.zeros(CELLS, np.int64), "before": np.zeros(CELLS, np.uint64)}
+def _packed(keys: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    """A row for each bucket: gaps between its sorted hashes, and places, byte by byte so that they compress well."""
+    shift = np.uint64(64 - BUCKET_BITS)
+    bucket = (keys >> shift).astype(np.int32)
+    starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
+    ends = [*starts[1:].tolist(), len(keys)]
+    bytes_of = np.concatenate([gaps.view(np.uint8).reshape(-1, 8), place.view(np.uint8).reshape(-1, 4)], axis=1)
+    codec = pa.Codec("zstd")
+    coded = [codec.compress(bytes_of[a:b].T.tobytes(), asbytes=True) for a, b in zip(starts.tolist(), ends, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(ends - starts, pa.int32()), pa.array(coded, pa.binary())],
+                                      names=["bucket", "n", "coded"])
 
-    def add(self, texts: list[bytes], labels: np.ndarray) -> None:
-        """Count texts; a label is 1 (toxic), 0 (ordinary) or -1 (unknown: only for the shared counts)."""
-        word, before, text_of = _cells(texts)
-        np.bitwise_or.at(self.tables["before"], word, before)
-        for label in (0, 1):
-            own = labels[text_of] == label
-            once = np.unique(text_of[own] * CELLS + word[own]) % CELLS
-            self.tables[str(label)] += np.bincount(once, minlength=CELLS)
 
-    def blocks(self) -> Iterator[tuple[str, int, bytes]]:
-        for name, values in self.tables.items():
-            for i, part in enumerate(values.reshape(-1, BLOCK)):
-                if part.any():
-                    yield name, i, part.tobytes()
+def _unpacked(n: int, coded: bytes) -> tuple[np.ndarray, np.ndarray]:
+    bytes_of = np.frombuffer(pa.Codec("zstd").decompress(coded, 12 * n, asbytes=True), np.uint8).reshape(12, n).T
+    gaps, place = (np.ascontiguousarray(b) for b in (bytes_of[:, :8], bytes_of[:, 8:]))
+    return np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64), place.view(np.int32).ravel()
+
+
+def words_before(texts: DataFrame, telling: np.ndarray) -> np.ndarray:
+    """How many different words stand before each telling word, and last before all other words together.
+
+    The start of a text counts as a word.  ``texts`` has one column.
+    """
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for _, part in _texts(batches):
+            word, text_of = word_hashes(part)
+            if not len(word):
+                continue
+            before = np.zeros_like(word)
+            before[1:] = np.where(text_of[1:] == text_of[:-1], word[:-1], np.uint64(0))
+            place, before = places(word, telling), mixed(before)
+            # A telling word is known by its place, so the word before it is enough and repeats, which packs well.
+            held.append(_distinct([(np.where(place < len(telling), before, before + word), place)]))
+            n += len(held[-1][0])
+            if n >= MOST_HELD:
+                yield _packed(*_distinct(held))
+                held, n = [], 0
+        if held:
+            yield _packed(*_distinct(held))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(telling) + 1, np.int64)
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for _, same in groupby(rows, lambda row: row[0]):
+            np.add.at(counts, _merged(_unpacked(n, coded) for _, n, coded in same)[1], 1)
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], names=["place", "n"])
+
+    pairs = texts.mapInArrow(pair, "bucket int, n int, coded binary").repartition("bucket").sortWithinPartitions("bucket")
+    found = pairs.mapInArrow(tally, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(telling) + 1, np.int64)
+    counts[found["place"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many ordinary and toxic texts hold each word; the label is the first column."""
+    for part, texts in _texts(batches):
+        word, text_of = word_hashes(texts)
+        known, place = np.unique(word, return_inverse=True)
+        once = np.unique(text_of * max(len(known), 1) + place)
+        toxic = part.column(0).to_numpy()[once // max(len(known), 1)] == 1
+        counts = [np.bincount(once[own] % max(len(known), 1), minlength=len(known)) for own in (~toxic, toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(known.view(np.int64)), *map(pa.array, counts)], names=["word", "ordinary", "toxic"])
 
-    def merge(self, name: str, block: int, values: bytes) -> None:
-        part = self.tables[name][block * BLOCK:(block + 1) * BLOCK]
-        (np.bitwise_or if name == "before" else np.add)(part, np.frombuffer(values, part.dtype), out=part)
 
+def log_ratios(held: np.ndarray, totals: np.ndarray, discounted: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """For each telling word the log of its probability in toxic texts over that in ordinary ones, and 0 for other words.
 
-def log_ratios(counts: Counts) -> np.ndarray:
-    """For each word the log of its probability in toxic texts over that in ordinary ones."""
-    free = np.maximum(64 - np.bitwise_count(counts.tables["before"]).astype(float), 0.5)
-    shared = 0.5 - 64 * np.log(free / 64)
-    shared /= shared.sum()
-    held = np.stack([counts.tables["0"], counts.tables["1"]]).astype(float)
-    totals = np.maximum(held.sum(axis=1, keepdims=True), 1)
-    discounts = np.minimum(held, DISCOUNT)
+    ``held`` has a row for ordinary and one for toxic texts; ``totals`` and
+    ``discounted`` are each class's sums over all words, ``before`` is from
+    ``words_before``.
+    """
+    totals = np.maximum(totals, 1)
     # Both classes back off with one weight, else words unknown to both would favour the class with fewer texts.
-    weight = max((discounts.sum(axis=1, keepdims=True) / totals).mean(), 1e-6)
-    chances = (held - discounts) / totals + weight * shared
-    return np.log(chances[1] / chances[0]).astype(np.float32)
+    weight = max((discounted / totals).mean(), 1e-6)
+    chances = (held - np.minimum(held, DISCOUNT)) / totals[:, None] + weight * before[:-1] / max(before.sum(), 1)
+    return np.append(np.log(chances[1] / chances[0]), 0).astype(np.float32)
 
 
-def figures(texts: list[bytes], ratios: np.ndarray) -> np.ndarray:
+def figures(texts: list[bytes], telling: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Per text: the log-likelihood difference per word of the whole text and of its most toxic passages; 0 without words."""
-    word, _, text_of = _cells(texts)
-    said = ratios[word].astype(np.float64)
+    word, text_of = word_hashes(texts)
+    said = ratios[places(word, telling)].astype(np.float64)
     n = np.bincount(text_of, minlength=len(texts))
     out = [np.bincount(text_of, said, minlength=len(texts)) / np.maximum(n, 1)]
     sums, first = np.concatenate(([0], np.cumsum(said))), (np.cumsum(n) - n)[text_of]
@@ -116,27 +184,6 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(start, end - start), part.to_pylist()
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counts()
-    for part, texts in _texts(batches):
-        counts.add(texts, part.column(0).fill_null(-1).to_numpy())
-    yield from _as_batches(counts)
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = Counts()
-    for batch in batches:
-        for row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-            counts.merge(*row)
-    yield from _as_batches(counts)
-
-
-def _as_batches(counts: Counts) -> Iterator[pa.RecordBatch]:
-    for name, block, values in counts.blocks():
-        yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([block], pa.int32()), pa.array([values])],
-                                         names=["name", "block", "cells"])
-
-
 def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    label: str = "toxic", most_labelled: int = MOST_LABELLED) -> DataFrame:
     """The columns of ``docs`` and ``toxicity``, the probability that a text is toxic.
@@ -154,19 +201,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
              .withColumn("_check", F.pmod(F.xxhash64("_id", F.lit("check")), F.lit(4)) == 0))
     known = cut_lineage(known)
     # The sample's size is bounded by most_labelled, so it may go to every task.
-    marked = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(
-        F.broadcast(known.where("not _check")), "_id", "left").select("_label", "_text")
-    schema = "name string, block int, cells binary"
-    merged = marked.mapInArrow(_count, schema).repartition("name", "block").mapInArrow(_merge, schema)
-    counts = Counts()
-    for row in merged.collect():
-        counts.merge(row["name"], row["block"], bytes(row["cells"]))
-    ratios = log_ratios(counts)
+    taught = (docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text"))
+              .join(F.broadcast(known.where("not _check")), "_id").select("_label", "_text"))
+    held = cut_lineage(taught.mapInArrow(_holders, "word long, ordinary long, toxic long")
+                       .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+    classes = ("ordinary", "toxic")
+    sums = held.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in classes],
+                    *[F.coalesce(F.sum(F.least(c, F.lit(DISCOUNT))), F.lit(0)) for c in classes]).first()
+    # Other words lose all their counts to the discount, so they are as likely in either class.
+    known_words = held.where(F.greatest(*classes) > DISCOUNT).toArrow()
+    telling = known_words["word"].to_numpy().view(np.uint64)
+    order = np.argsort(telling)
+    telling = telling[order]
+    ratios = log_ratios(np.stack([known_words[c].to_numpy()[order] for c in classes]).astype(float),
+                        np.array(sums[:2], float), np.array(sums[2:], float), words_before(docs.select(text), telling))
     names = [f"_f{i}" for i in range(1 + len(PASSAGES))]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _texts(batches):
-            found = figures(texts, ratios)
+            found = figures(texts, telling, ratios)
             yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(c) for c in found.T]], names=[*part.schema.names, *names])
 
     kept = [c for c in docs.columns if c != text]
