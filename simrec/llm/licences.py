@@ -1,14 +1,15 @@
 """Licence notices in texts: exact phrases and an exact set-similarity join.
 
-A text block (a line) meets a licence template if it contains at least a given
-share of the template's distinct words.  Words are put in one global order,
-rarest in the corpus first, which gives three filters that lose nothing:
+A text meets a licence template if a window of its words, somewhat longer than
+the template, contains at least a given share of the template's distinct words.
+Line breaks do not matter, since notices are often wrapped.  Words are put in one
+global order, rarest in the corpus first, which gives two filters that lose
+nothing:
 
-* prefix: a block that meets the threshold holds one of the template's first
-  ``size - needed + 1`` words;
-* length: it has at least ``needed`` distinct words;
-* position: words of the template before the first shared one are missing, so
-  what is left must still suffice.
+* prefix: a window that meets the threshold holds one of the template's first
+  ``size - needed + 1`` words, so only places around these are looked at;
+* length: all windows around such a place together hold at least ``needed`` of
+  the template's distinct words.
 
 Everything is column expressions.  Templates are a short list given by the
 caller; texts are never shuffled.
@@ -30,7 +31,10 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Usual notices in short form; a block holding most of their words gets the label.
+#: Windows are longer than their template by this factor, for words put in between.
+ROOM = 1.5
+
+#: Usual notices in short form; a window holding most of their words gets the label.
 TEMPLATES = {
     "apache-2": "licensed under the apache license version 2 0",
     "cc-by-nc": "licensed under creative commons attribution noncommercial 4 0 international license",
@@ -69,23 +73,40 @@ def word_frequencies(docs: DataFrame, text: str, vocabulary: list[str]) -> dict[
     return {r["word"]: r["n"] for r in counts.collect()}
 
 
-def template_matches(held: Column, orders: dict[str, list[str]], threshold: float) -> Column:
-    """Label and share of each template that a block's distinct words contain to ``threshold``.
+def template_matches(text_words: str, anchors: str, orders: dict[str, list[str]], widths: dict[str, int],
+                     threshold: float) -> Column:
+    """Label and share of each template that a window of a text's words contains to ``threshold``.
 
-    ``orders`` has each template's distinct words, the corpus's rarest first.
+    ``orders`` has each template's distinct words, the corpus's rarest first,
+    and ``widths`` the length of its windows.  ``anchors`` are the places (``at``,
+    from 0) and words of all prefix words in the text.
     """
     found = []
     for label, order in orders.items():
-        needed = _needed(order, threshold)
-        shared = F.transform(F.lit(order), lambda w: F.array_contains(held, w))
-        first = F.array_position(shared, True)
-        candidate = (F.size(held) >= needed) & first.between(1, len(order) - needed + 1)
-        share = F.size(F.filter(shared, lambda x: x)) / F.lit(float(len(order)))
-        found.append(F.when(candidate & (share >= threshold - 1e-9),
-                            F.struct(F.lit(label).alias("label"), share.alias("share"))))
+        share = _best_share(text_words, anchors, order, widths[label], threshold)
+        found.append(F.when(share >= threshold - 1e-9, F.struct(F.lit(label).alias("label"), share.alias("share"))))
     return F.array_compact(F.array(*found))
 
 
+def _best_share(text_words: str, anchors: str, order: list[str], width: int, threshold: float) -> Column:
+    """The largest share of a template in a window around its prefix words; null if none can meet the threshold."""
+    def shared(start: Column, length: Column) -> Column:
+        return F.size(F.array_intersect(F.slice(text_words, start + 1, length), F.lit(order)))
+
+    def first(anchor: Column) -> Column:
+        return F.greatest(anchor["at"] - (width - 1), F.lit(0))
+
+    needed = _needed(order, threshold)
+    near = F.filter(anchors, lambda a: F.array_contains(F.lit(_prefix(order, threshold)), a["word"])
+                    & (shared(first(a), F.lit(2 * width - 1)) >= needed))
+    most = F.transform(near, lambda a: F.array_max(F.transform(F.sequence(first(a), a["at"]), lambda i: shared(i, F.lit(width)))))
+    return F.array_max(most) / F.lit(float(len(order)))
+
+
+def _prefix(order: list[str], threshold: float) -> list[str]:
+    return order[:len(order) - _needed(order, threshold) + 1]
+
+
 def _needed(order: list[str], threshold: float) -> int:
     return math.ceil(threshold * len(order) - 1e-9)
 
@@ -104,18 +125,22 @@ def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     vocabulary = sorted({w for t in templates.values() for w in t.split(" ")})
     seen = word_frequencies(docs, text, vocabulary)
     orders = {label: sorted(set(t.split(" ")), key=lambda w: (seen.get(w, 0), w)) for label, t in templates.items()}
-    # Only texts with a word of some template's prefix can hold a matching block.
-    prefixes = sorted({w for o in orders.values() for w in o[:len(o) - _needed(o, threshold) + 1]})
+    # Only texts with a word of some template's prefix can hold a matching window.
+    prefixes = sorted({w for o in orders.values() for w in _prefix(o, threshold)})
+    widths = {label: math.ceil(ROOM * len(t.split(" "))) for label, t in templates.items()}
 
     body = filled(text)
     hit = body.rlike("|".join(map(_loose, phrases)))
-    own_words = F.when(hit, words(body)).otherwise(F.array().cast("array<string>"))
     maybe = body.rlike(f"(?<!{_WORD})(?i:{'|'.join(prefixes)})(?!{_WORD})")
-    blocks = F.when(maybe, F.split(body, "\n")).otherwise(F.array().cast("array<string>"))
+    own_words = F.when(hit | maybe, words(body)).otherwise(F.array().cast("array<string>"))
     marked = docs.select(*kept, F.regexp_count(body, F.lit(f"{_WORD}+")).cast("long").alias("n_words"),
-                         own_words.alias("_words"), blocks.alias("_blocks"))
-    starts = {p: phrase_starts("_words", p) for p in phrases}
-    matches = F.flatten(F.transform("_blocks", lambda b: template_matches(F.array_distinct(words(b)), orders, threshold)))
+                         hit.alias("_hit"), own_words.alias("_words"))
+    places = F.filter(F.transform("_words", lambda w, i: F.when(F.array_contains(F.lit(prefixes), w), F.struct(i.alias("at"), w.alias("word")))),
+                      lambda a: a.isNotNull())
+    marked = marked.withColumn("_anchors", places)
+    none = F.array().cast("array<int>")
+    starts = {p: F.when(F.col("_hit"), phrase_starts("_words", p)).otherwise(none) for p in phrases}
+    matches = template_matches("_words", "_anchors", orders, widths, threshold)
     found = marked.select(*kept, "n_words", *[s.alias(f"_at{i}") for i, s in enumerate(starts.values())], matches.alias("_matches"))
     base = F.array_compact(F.array(*[F.when(F.size(f"_at{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())]))
     return found.select(
