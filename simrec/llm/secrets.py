@@ -7,9 +7,10 @@ found by Viterbi.  It learns from the patterns' own finds in a bounded sample of
 texts, among numbers that are no secrets, and so finds secrets of like shape and
 company that no pattern covers.
 
-A secret holds a digit and no white space.  Passages between white space without
-a digit are therefore outside and never reach the random field, which leaves it
-a few short passages of a text, however long that is.
+A secret holds no white space.  The random field sees the passages between white
+space that hold a digit, and those without one where a long run of letters is
+announced: by an equals sign, a colon, a quote or a word such as "passphrase".
+Other words are prose and outside.
 """
 
 from __future__ import annotations
@@ -33,7 +34,13 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 #: Each keyword holds one of these, which are quick to look for.
 HINTS = ("passw", "secret", "token", "api")
 
-PASSAGE = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
+PASSAGE = re.compile(r"(?<!\S)\S{8,}+")
+DIGIT = re.compile(r"[0-9]")
+LETTERS = re.compile(r"[^A-Za-z]?[A-Za-z+/_.-]{8,}")
+#: A long run of letters after a sign that announces a value.
+SIGNED = re.compile(r"[=:\"'][A-Za-z+/_.-]{8,}")
+#: What stands before a passage whose first run is announced.
+CUE = re.compile(r"(?:[=:\"']|(?:passw(?:or)?d|passphrase|pwd|secret|token|key|credentials?)(?:\s+is)?)\s*$", re.I)
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 WORD_CELLS = 64
@@ -172,11 +179,17 @@ class Field:
 PIECE = 200
 
 
+def _announced(text: str, start: int, end: int) -> bool:
+    """Whether a passage without a digit holds a long run of letters where a value is expected."""
+    passage = text[start:end]
+    return SIGNED.search(passage) is not None or LETTERS.match(passage) is not None and CUE.search(text[max(0, start - 40):start]) is not None
+
+
 def passages(text: str) -> Iterator[tuple[list[re.Match], list[list[int]]]]:
     """The tokens and features of every passage that could hold a secret."""
     file = None
     for match in PASSAGE.finditer(text):
-        if match.end() - match.start() < 8:
+        if not DIGIT.search(text, *match.span()) and not _announced(text, *match.span()):
             continue
         file = file or file_features(text)
         tokens = list(TOKEN.finditer(text, match.start(), match.end()))
