@@ -7,11 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simrec.llm import decontamination, licences, personal, secrets, sharding, simhash, tokens, topk, toxicity, warc
+from simrec.llm import (decontamination, licences, periodic, personal, secrets, sharding, simhash, spelling, tokens, topk, toxicity,
+                        urlrules, warc)
 from simrec.llm.texts import filled, table
 from simrec.session import run_dir
 
 
+#: Which pages a crawl leaves out: host, start of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
 def token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digests of every document's token ids and of the text decoded from them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -99,3 +104,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(full, F.octet_length("payload").cast("long")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(full, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
         "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the rules for the crawl allow each page's URL, and which rule decides."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urlrules.judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), rules)
