@@ -4,6 +4,8 @@ Encoding is slow, and corpora repeat themselves.  Texts are therefore cut into
 short chunks where a rolling hash of the bytes before a gap between words says
 so.  Equal passages are cut alike wherever they stand, so a chunk shared by
 many documents is encoded once by each Python worker and reused from then on.
+The hash finds a known chunk and its bytes confirm it; a text with a chunk that
+only shares another one's hash is encoded whole.
 
 Token ids of two neighbouring chunks are only right if the tokenizer sees
 nothing across their join.  Each kind of join (the characters on both sides) is
@@ -29,7 +31,7 @@ from pyspark.sql import DataFrame
 from simrec.llm.texts import mixed, slices, small_batches
 
 #: Chunks kept by a worker; when they are full the memory starts afresh, which costs time but no result.
-MOST_KEPT = 600_000
+MOST_KEPT = 200_000
 
 _STEP = 0x9E3779B97F4A7C15
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -73,6 +75,8 @@ class ChunkEncoder:
         self.known: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 14, dtype=np.int64)
+        self.bytes = np.zeros(1 << 18, dtype=np.uint8)
+        self.byte_ends = np.zeros(1 << 14, dtype=np.int64)
 
     def _encode(self, texts: list[bytes]) -> list[list[int]]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -80,17 +84,14 @@ class ChunkEncoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All token ids in one array, and the offsets at which each text's ids begin and end."""
-        whole = [i for i, t in enumerate(texts) if any(a in t for a in self.added)]
-        if not whole:
-            return self._by_chunks(texts)
         # Added tokens are found in the raw text before any splitting, so such texts stay in one piece.
-        texts = list(texts)
-        own = self._encode([texts[i] for i in whole])
-        for i in whole:
-            texts[i] = b""
-        ids, offsets = self._by_chunks(texts)
+        whole = {i for i, t in enumerate(texts) if any(a in t for a in self.added)}
+        ids, offsets, unsure = self._by_chunks([b"" if i in whole else t for i, t in enumerate(texts)])
+        whole = sorted(whole.union(unsure))
+        if not whole:
+            return ids, offsets
         parts = np.split(ids, offsets[1:-1])
-        for i, found in zip(whole, own, strict=True):
+        for i, found in zip(whole, self._encode([texts[i] for i in whole]), strict=True):
             parts[i] = np.array(found, dtype=np.uint32)
         return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])))
 
@@ -101,7 +102,8 @@ class ChunkEncoder:
         lists = [ids[a:b].tolist() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
         return pa.array(self.tokenizer.decode_batch(lists, skip_special_tokens=False), pa.string())
 
-    def _by_chunks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _by_chunks(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+        """Token ids, offsets, and the texts with a chunk whose hash stands for another chunk."""
         raw = b"\n".join(texts) + b"\n"
         data = np.frombuffer(raw, dtype=np.uint8)
         ends_of_texts = np.cumsum(np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts)))
@@ -109,7 +111,9 @@ class ChunkEncoder:
         distinct, first, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(distinct) > MOST_KEPT:
             self._forget()
-        places = self._places(raw, distinct, starts[first], ends[first])[which]
+        letters = _LOWER[data] if self.caseless else data
+        places = self._places(raw, letters, distinct, starts[first], ends[first])[which]
+        unsure = np.unique(np.searchsorted(ends_of_texts, starts[self._differ(letters, starts, ends, places)], side="right"))
         # Copy each chunk's ids to its place in the text order.
         from_ = np.where(places > 0, self.ends[places - 1], 0)
         sizes = self.ends[places] - from_
@@ -117,7 +121,19 @@ class ChunkEncoder:
         total = int(ids_end[-1]) if len(ids_end) else 0
         ids = self.ids[np.repeat(from_ - (ids_end - sizes), sizes) + np.arange(total)]
         upto = np.searchsorted(starts, ends_of_texts)
-        return ids, np.concatenate(([0], np.concatenate(([0], ids_end))[upto]))
+        return ids, np.concatenate(([0], np.concatenate(([0], ids_end))[upto])), unsure.tolist()
+
+    def _differ(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The chunks whose bytes are not those kept at their places."""
+        kept = np.where(places > 0, self.byte_ends[places - 1], 0)
+        sizes = ends - starts
+        wrong = self.byte_ends[places] - kept != sizes
+        sizes = np.where(wrong, 0, sizes)
+        step = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        other = letters[np.repeat(starts, sizes) + step] != self.bytes[np.repeat(kept, sizes) + step]
+        if other.any():
+            wrong[np.repeat(np.arange(len(sizes)), sizes)[other]] = True
+        return np.flatnonzero(wrong)
 
     def _chunks(self, raw: bytes, data: np.ndarray, ends_of_texts: np.ndarray):
         """Start, end and hash of every chunk, white space around it left out."""
@@ -176,7 +192,7 @@ class ChunkEncoder:
             self.joins[join[0]] = found[3 * i] == found[3 * i + 1] + found[3 * i + 2]
         return np.fromiter((self.joins[j[0]] for j in joins), bool, len(joins))
 
-    def _places(self, raw: bytes, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _places(self, raw: bytes, letters: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Where the ids of each distinct chunk are kept; new chunks are encoded now."""
         known = self.known
         places = np.fromiter(map(known.get, hashes.tolist(), repeat(-1)), np.int64, len(hashes))
@@ -189,6 +205,12 @@ class ChunkEncoder:
             self.ids = _room(self.ids, used + int(sizes.sum()))
             self.ends[n:n + len(new)] = used + np.cumsum(sizes)
             self.ids[used:used + int(sizes.sum())] = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            sizes, held = ends[new] - starts[new], int(self.byte_ends[n - 1]) if known else 0
+            self.byte_ends = _room(self.byte_ends, n + len(new))
+            self.bytes = _room(self.bytes, held + int(sizes.sum()))
+            self.byte_ends[n:n + len(new)] = held + np.cumsum(sizes)
+            at = np.repeat(starts[new] - np.cumsum(sizes) + sizes, sizes) + np.arange(int(sizes.sum()))
+            self.bytes[held:held + len(at)] = letters[at]
             places[new] = np.arange(n, n + len(new))
             known.update(zip(hashes[new].tolist(), places[new].tolist(), strict=True))
         return places

@@ -43,7 +43,7 @@ MOST_LABELLED = 200_000
 BUCKET_BITS = 12
 
 #: A task passes its pairs on when it holds so many.
-MOST_HELD = 6_000_000
+MOST_HELD = 1_500_000
 
 
 def places(hashes: np.ndarray, telling: np.ndarray) -> np.ndarray:
