@@ -28,16 +28,26 @@ def parse_object(msg: Column, fields: list[str] | tuple[str, ...]) -> Column:
     return F.from_json(msg, schema, JSON_OPTIONS)
 
 
-def as_written(msg: Column, text: Column, name: str) -> Column:
-    """The value ``text`` of field ``name``, with a fractional number as the message spells it.
+# What precedes a number outside of strings, and the number.
+_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
-    Parsing turns ``7.10`` into ``7.1`` and ``1e3`` into ``1000.0``; for texts
-    of that form the field's last number in ``msg`` is used if it has the same
-    value.  A field name inside a string has escaped quotes and never matches.
+
+def numbers_quoted(msg: Column) -> Column:
+    """``msg`` with quotes around its numbers, so that parsing keeps their digits; NULL if no field is a number.
+
+    Parsing a number would turn ``7.10`` into ``7.1`` and ``-0`` into ``0``.
+    The result may be valid where ``msg`` is not, so only ``msg`` tells that.
+    """
+    return F.when(msg.rlike(r'"\s*:\s*-?[0-9]'), F.regexp_replace(msg, _NUMBER, '$1"$2"'))
+
+
+def as_written(text: Column, quoted: Column) -> Column:
+    """A field's value with numbers as the message spells them.
+
+    ``text`` is its value in the parsed message, ``quoted`` that in the parsed
+    :func:`numbers_quoted`.  Objects and arrays stay as they are.
     """
-    number = F.regexp_extract(msg, rf'(?s).*"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = number.try_cast("double") == text.try_cast("double")
-    return F.when(text.rlike(r"\A-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z") & same, number).otherwise(text)
+    return F.when(quoted.isNull() | text.rlike(r"\A[\[{]"), text).otherwise(quoted)
 
 
 def object_keys(msg: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,12 @@ def local_day(ts: Column, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(DAY_MICROS)).cast("int"))
 
 
+def day_start(day: dt.date, offset_seconds: int = LOCAL_OFFSET_SECONDS) -> Column:
+    """The instant at which calendar date ``day`` begins at a fixed UTC offset."""
+    seconds = (day - dt.date(1970, 1, 1)).days * 86_400 - offset_seconds
+    return F.timestamp_seconds(F.lit(seconds))
+
+
 def floor_to(ts: Column, seconds: int, offset_seconds: int = 0) -> Column:
     """Round instant ``ts`` down to a multiple of ``seconds`` of local time."""
     step = seconds * MICROS

@@ -82,6 +82,8 @@ def with_parse(records: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
               .withColumn("_is_play", F.coalesce(F.col("_ltype").isin(*PLAY_LTYPES), F.lit(False)))
               .withColumn("_json", F.when(F.col("_is_play") | F.lit(bool(fields)),
                                           jm.parse_object(F.col("_msg"), ["aid", "atype", *fields])))
+              .withColumn("_spelt", F.when(F.col("_is_play") | F.lit(bool(fields)),
+                                           jm.parse_object(jm.numbers_quoted(F.col("_msg")), ["aid", "atype", *fields])))
               .withColumn("_keys", F.when(F.col("_is_play") | F.lit(bool(fields)),
                                           jm.object_keys(F.col("_msg")))))
     matched, is_play = F.col("_matched"), F.col("_is_play")
@@ -92,7 +94,7 @@ def with_parse(records: DataFrame, fields: tuple[str, ...] = ()) -> DataFrame:
     readable = matched & is_play & msg_ok
 
     def text(name: str) -> Column:
-        return jm.as_written(F.col("_msg"), parsed[name], name)
+        return jm.as_written(parsed[name], F.col("_spelt")[name])
 
     cols = {
         "matched": matched,
@@ -242,11 +244,12 @@ def parse_play_events_legacy(records: DataFrame) -> DataFrame:
     ltype = al.param(params, "ltype")
     msg, parsed, keys = _message_fields(params, ())
     msg_ok = jm.is_object(msg, parsed, keys)
+    spelt = jm.parse_object(jm.numbers_quoted(msg), ["aid", "atype"])
 
     def legacy_text(name: str) -> tuple[Column, Column]:
         n = jm.count_key(keys, name)
         text = (F.when(n == 0, F.lit("None"))
-                .when(n == 1, jm.as_written(msg, parsed[name], name))
+                .when(n == 1, jm.as_written(parsed[name], spelt[name]))
                 .otherwise(F.concat(F.lit("List("),
                                     F.array_join(jm.all_values_text(msg, name), ", "),
                                     F.lit(")"))))

@@ -43,6 +43,43 @@ def content_type_mix(events: DataFrame, types: tuple[str, ...] = RECOMMENDABLE_T
             .withColumn("recommendable", F.coalesce(F.col("atype").isin(*types), F.lit(False))))
 
 
+def play_totals_by_level(events: DataFrame) -> DataFrame:
+    """Plays and distinct devices by topic, local day and content type, with every subtotal and the grand total.
+
+    ``by_topic, by_day, by_atype`` tell what a row is split by.  A device's
+    plays are counted per finest group first, so the eight levels are made from
+    one short row for each of these, not from every play.
+    """
+    levels = ["topic", "day", "atype"]
+    finest = (events.where(F.coalesce(F.col("is_play"), F.lit(False)))
+              .groupBy("topic", local_day(F.col("log_ts")).alias("day"), "atype", "uid").agg(F.count(F.lit(1)).alias("n")))
+    return finest.cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(f"by_{c}") for c in levels],
+        F.sum("n").alias("n_plays"), F.count_distinct("uid").alias("n_devices")).select(
+            *[f"by_{c}" for c in levels], *levels, "n_plays", "n_devices").where("n_plays > 0")
+
+
+def device_sketches(events: DataFrame, bits: int = 14) -> DataFrame:
+    """Per topic and local day: records and a sketch of the distinct devices.
+
+    A sketch takes at most ``2 ** bits`` bytes however many devices there are;
+    its standard error is about ``0.8 / sqrt(2 ** bits)``, 0.7 % by default.
+    """
+    rows = events.where(F.coalesce(F.col("error") != F.lit(BAD_LINE), F.lit(True)) & F.col("log_ts").isNotNull())
+    return rows.groupBy("topic", local_day(F.col("log_ts")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.hll_sketch_agg("uid", bits).alias("devices"))
+
+
+def active_devices_by_period(sketches: DataFrame) -> DataFrame:
+    """Records and estimated distinct devices of every range of days, from :func:`device_sketches` alone."""
+    first = sketches.select("topic", F.col("day").alias("first_day"))
+    ranges = first.join(sketches, "topic").where(F.col("day") >= F.col("first_day"))
+    upto = Window.partitionBy("topic", "first_day").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return ranges.select(
+        "topic", "first_day", F.col("day").alias("last_day"), F.sum("n_records").over(upto).alias("n_records"),
+        F.hll_sketch_estimate(F.hll_union_agg("devices").over(upto)).alias("est_devices"))
+
+
 def device_item_interactions(plays: DataFrame) -> DataFrame:
     """Plays, first and last play time per (device, item)."""
     return (plays.where(F.col("uid").isNotNull())

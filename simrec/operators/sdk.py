@@ -37,14 +37,19 @@ def _with_objects(df: DataFrame) -> DataFrame:
               .withColumn("_keys", jm.object_keys(F.col("decoded"))))
     # A nested struct stays NULL for a string, even one that holds JSON text.
     fields = ", ".join(f"`{f}`: string" for f in PLAY_FIELDS)
-    nested = F.from_json(F.col("decoded"), f"struct<value: struct<{fields}>>", jm.JSON_OPTIONS)
+    spelt = jm.numbers_quoted(F.col("decoded"))
+
+    def nested(text: Column) -> Column:
+        return F.from_json(text, f"struct<value: struct<{fields}>>", jm.JSON_OPTIONS)["value"]
+
     return (staged.withColumn("_ok", top_ok)
-            .withColumn("_play", F.when(F.col("_ok"), nested["value"]))
+            .withColumn("_play", F.when(F.col("_ok"), nested(F.col("decoded"))))
+            .withColumn("_top_spelt", jm.parse_object(spelt, DEVICE_FIELDS)).withColumn("_play_spelt", nested(spelt))
             .withColumn("_play_ok", F.col("_play").isNotNull()))
 
 
 def _text(record: str, name: str) -> Column:
-    return jm.as_written(F.col("decoded"), F.col(record)[name], name)
+    return jm.as_written(F.col(record)[name], F.col(f"{record}_spelt")[name])
 
 
 def decode_sdk_reports(reports: DataFrame) -> DataFrame:
@@ -77,7 +82,7 @@ def parse_fields(decoded: DataFrame) -> DataFrame:
                                                 F.expr("try_cast(play.playtime AS BIGINT)")))
             .withColumn("itime_ts", F.when(itime_ok, F.try_to_timestamp(
                 F.concat(itime, F.lit(" +0800")), F.lit("yyyy-MM-dd HH:mm:ss Z"))))
-            .drop("_top", "_keys", "_ok", "_play", "_play_ok"))
+            .drop("_top", "_keys", "_ok", "_play", "_play_ok", "_top_spelt", "_play_spelt"))
 
 
 def parse_sdk_fields(reports: DataFrame) -> DataFrame:

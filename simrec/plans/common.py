@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from simrec.operators import logs
-from simrec.sources import tables
+from simrec.sources import landing, tables
 from simrec.sources.serving_store import file_system
 
 
 def events(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
-    """Parsed distinct log records (the landed play-event columns and more)."""
+    """Parsed distinct log records (the landed play-event columns and more).
+
+    They come from the landed table ``play_events`` if the folder has one, else from the raw log.
+    """
+    landed = landing.LandedEvents(spark, f"{tables_dir.rstrip('/')}/play_events")
+    if landed.exists():
+        return landed.read().drop("day")
     return logs.parse_records(tables.play_log_records(spark, tables_dir), fields)
 
 

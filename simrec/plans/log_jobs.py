@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simrec.functions.timeutil import local_day
 from simrec.operators import logs, reports
 from simrec.plans.common import events, plays
 from simrec.session import run_dir
-from simrec.sources import tables
+from simrec.sources import landing, tables
+from simrec.sources.part_table import PartTable
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +98,36 @@ def content_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.content_type_mix(events(spark, tables_dir))
 
 
+def play_totals_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.play_totals_by_level(events(spark, tables_dir))
+
+
+def active_devices_by_period(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Store a summary of each day's devices under ``target`` and answer every range of days from the summaries.
+
+    The days found in the log replace their summaries; other stored days stay.
+    """
+    root = target or run_dir(spark, "active_devices_by_period")
+    stored = PartTable(spark, root, "topic string, day date, n_records long, devices binary", "day")
+    stored.replace(reports.device_sketches(events(spark, tables_dir)))
+    return reports.active_devices_by_period(stored.read())
+
+
+def land_event_days(spark: SparkSession, tables_dir: str, target: str | None = None,
+                    days: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Land play events by day, so that reports read the days they need instead of parsing the log.
+
+    Takes the records that arrived in ``days`` (first and last, both included; by
+    default all) and replaces what these arrivals landed before.  With
+    ``target=f"{tables_dir}/play_events"`` all reports on the folder read the
+    landed events from then on.  Returns how many events each day got from each
+    day of arrival.
+    """
+    landed = landing.LandedEvents(spark, target or run_dir(spark, "land_event_days"))
+    landed.land(_records(spark, tables_dir), days)
+    return landed.read().groupBy("day", local_day(F.col("kafka_ts")).alias("arrived")).agg(F.count(F.lit(1)).alias("n_events"))
+
+
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrival_report(events(spark, tables_dir))
 

@@ -25,20 +25,44 @@ def file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is an error."""
+    fs, hpath = file_system(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, hpath = file_system(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def folder_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders in ``path`` that begin with ``prefix``, in order."""
+    fs, hpath = file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+    return sorted(name for name in found if name.startswith(prefix))
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders under ``root``, oldest first."""
-    fs, hroot = file_system(spark, root)
-    if not fs.exists(hroot):
-        return []
-    jvm = spark.sparkContext._jvm
-    names = []
-    for status in fs.listStatus(hroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                names.append(name)
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(names)]
+    root = root.rstrip("/")
+    versions = [f"{root}/{name}" for name in folder_names(spark, root, _PREFIX)]
+    return [v for v in versions if _exists(spark, f"{v}/_SUCCESS")]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = file_system(spark, path)
+    return fs.exists(hpath)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

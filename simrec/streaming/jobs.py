@@ -1,7 +1,7 @@
 """Streaming jobs: landing, serving recommendations and stream aggregates.
 
-Every job reads the log topics as one stream, drops redelivered copies however
-late they come, parses records with the same expressions as the batch
+Every job reads the log topics as one stream, takes each record once however
+late copies of it come, parses records with the same expressions as the batch
 jobs and writes through ``foreachBatch`` into per-batch folders, so a batch
 replayed after a failure replaces its own output.  Progress lives in the
 checkpoint folder: a stopped job resumes where it stopped.
@@ -22,24 +22,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from simrec.config import MICROS
+from simrec.config import LOG_TOPICS, MICROS
 from simrec.functions.timeutil import floor_to
 from simrec.operators import logs, neighbours, recommend
 from simrec.plans.common import read_batches, write_batch
 from simrec.session import cut_lineage, run_dir
-from simrec.sources import serving_store, tables
+from simrec.sources import landing, serving_store, tables
+from simrec.sources.part_table import PartTable
 from simrec.sources.tables import PLAY_LOG_SCHEMA
 from simrec.streaming import source
 from simrec.streaming.refresh import RefreshingSnapshot
+from simrec.streaming.seen import SeenOffsets
 
 QUARANTINE_SCHEMA = ("topic string, kafka_partition int, kafka_offset bigint, kafka_ts timestamp, "
                      "line string, error string")
+REC_SCHEMA = "topic string, kafka_partition int, kafka_offset long, uid string, item_key string, recs array<string>"
+PREVIEW_SCHEMA = "kind string, topic string, kafka_partition int, kafka_offset long, text string, batch_id int"
 REC_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "uid", "item_key", "recs"]
 
 
-def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+def _start(stream: DataFrame, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
+    writer = (stream.writeStream.foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -51,15 +54,30 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _parsed(records: DataFrame, fields: tuple[str, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
-    return logs.parse_records(source.drop_redelivered(records), fields, keep, distinct=False)
+def _once(spark: SparkSession, checkpoint: str, handler):
+    """Let ``handler`` see each record once, however late and in which order copies of it come."""
+    seen = SeenOffsets(spark, f"{checkpoint.rstrip('/')}/seen")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = seen.fresh(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(fresh, batch_id)
+            seen.add(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    return handle
+
+
+def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return logs.parse_records(records, keep=keep, distinct=False)
 
 
 def read_play_log_stream(spark: SparkSession, path: str, sink: str, checkpoint: str,
                          trigger: dict | None = None, **source_options) -> StreamingQuery:
     """Raw records of both topics, each distinct record once, into ``sink``."""
-    records = source.drop_redelivered(source.read_log_stream(spark, path, **source_options))
-    return _start(records, checkpoint, lambda df, bid: write_batch(df, sink, bid), trigger)
+    records = source.read_log_stream(spark, path, **source_options)
+    return _start(records, checkpoint, _once(spark, checkpoint, lambda df, bid: write_batch(df, sink, bid)), trigger)
 
 
 def land_play_events_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
@@ -68,16 +86,12 @@ def land_play_events_stream(spark: SparkSession, path: str, out: str, checkpoint
     parsed = _parsed(source.read_log_stream(spark, path, **source_options), keep=("line",))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_batch(batch.select(*logs.EVENT_COLUMNS), f"{out}/events", batch_id)
-            write_batch(batch.where(F.col("error").isNotNull())
-                        .select(*logs.RECORD_KEY, "kafka_ts", "line", "error"),
-                        f"{out}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch.select(*logs.EVENT_COLUMNS), f"{out}/events", batch_id)
+        write_batch(batch.where(F.col("error").isNotNull())
+                    .select(*logs.RECORD_KEY, "kafka_ts", "line", "error"),
+                    f"{out}/quarantine", batch_id)
 
-    return _start(parsed, checkpoint, handle, trigger)
+    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
 
 
 def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingSnapshot,
@@ -91,11 +105,11 @@ def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingS
     ``trigger={"processingTime": "10 seconds"}``.
     """
     parsed = _parsed(source.read_log_stream(spark, path, **source_options))
-    plays = logs.filter_content_types(parsed).where(F.col("aid").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = snapshot.current()
-        recs = recommend.recommend_similar_items(batch, snap.drop("loaded_at"))
+        plays = logs.filter_content_types(batch).where(F.col("aid").isNotNull())
+        recs = recommend.recommend_similar_items(plays, snap.drop("loaded_at"))
         if miss_sink:
             recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
             write_batch(recs.where(~F.col("hit")).select(*REC_COLUMNS), miss_sink, batch_id)
@@ -103,7 +117,7 @@ def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingS
         if miss_sink:
             recs.unpersist()
 
-    return _start(plays, checkpoint, handle, trigger)
+    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
 
 
 def refreshing_lookup_stream(spark: SparkSession, path: str, snapshot: RefreshingSnapshot,
@@ -111,45 +125,62 @@ def refreshing_lookup_stream(spark: SparkSession, path: str, snapshot: Refreshin
                              **source_options) -> StreamingQuery:
     """Every recommendable play with its list (or the miss marker) and when its snapshot loaded."""
     parsed = _parsed(source.read_log_stream(spark, path, **source_options))
-    plays = logs.filter_content_types(parsed)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = snapshot.current()
-        recs = recommend.recommend_similar_items(batch, snap.drop("loaded_at"))
+        recs = recommend.recommend_similar_items(logs.filter_content_types(batch), snap.drop("loaded_at"))
         loaded = F.timestamp_micros(F.lit(int(snapshot.loaded_at * 1_000_000)))
         write_batch(recs.select(*REC_COLUMNS, "hit", loaded.alias("snapshot_loaded_at")),
                     sink, batch_id)
 
-    return _start(plays, checkpoint, handle, trigger)
+    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
+
+
+#: Devices are dealt into so many parts of the table of latest recommendations.
+DEVICE_PARTS = 64
+
+LATEST_SCHEMA = ("uid string, item_key string, recs array<string>, log_ts timestamp, kafka_ts timestamp, "
+                 "topic string, kafka_partition int, kafka_offset long, part int")
+
+
+def latest_table(spark: SparkSession, root: str) -> PartTable:
+    """The newest recommendation of each device, split by a hash of ``uid``."""
+    return PartTable(spark, root, LATEST_SCHEMA, "part")
 
 
 def latest_recommendations_stream(spark: SparkSession, path: str, snapshot: DataFrame,
                                   table_root: str, checkpoint: str, trigger: dict | None = None,
-                                  **source_options) -> StreamingQuery:
-    """Keep the newest hit per device in keyed streaming state and upsert the table.
+                                  parts: int = DEVICE_PARTS, **source_options) -> StreamingQuery:
+    """Keep each device's newest hit (by log time, then queue time and position) in :func:`latest_table`.
 
-    State holds one row per device (the best by log time, then queue time and
-    position); each batch's changed devices replace their rows in a new
-    version of the table under ``table_root``.
+    A batch rewrites only the parts that hold its devices, and readers see all
+    of its changes at once.  The newest hit stays the newest when records are
+    repeated, so neither copies nor a repeated batch change anything.
+    ``parts`` must stay the same for a table.
     """
-    parsed = _parsed(source.read_log_stream(spark, path, **source_options))
-    recs = recommend.recommend_similar_items(parsed, snapshot)
+    recs = recommend.recommend_similar_items(_parsed(source.read_log_stream(spark, path, **source_options)), snapshot)
+    columns = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
+    hits = (recs.where(F.col("hit") & F.col("uid").isNotNull())
+            .withColumn("part", F.pmod(F.xxhash64("uid"), F.lit(parts)).cast("int")).select(*columns))
     order = F.struct("log_ts", *recommend.PLAY_ORDER)
-    best = (recs.where(F.col("hit") & F.col("uid").isNotNull())
-            .groupBy("uid").agg(F.max_by(F.struct("item_key", "recs", "log_ts"), order).alias("b"))
-            .select("uid", "b.item_key", "b.recs", "b.log_ts"))
+    table = latest_table(spark, table_root)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("uid").agg(F.max_by(F.struct(*columns), order).alias("b")).select("b.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = serving_store.current_version(spark, table_root)
-        merged = batch
-        if current is not None:
-            kept = spark.read.parquet(current).join(batch.select("uid"), "uid", "left_anti")
-            merged = kept.unionByName(batch)
-        serving_store.publish(merged, table_root, "overwrite")
+        best = newest(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = {str(r["part"]) for r in best.select("part").distinct().collect()}
+            table.replace(newest(table.read(touched.__contains__).unionByName(best)))
+        finally:
+            best.unpersist()
 
-    return _start(best, checkpoint, handle, trigger, output_mode="update")
+    return _start(hits, checkpoint, handle, trigger)
 
 
+COUNT_SCHEMA = "window_start timestamp, window_end timestamp, topic string, n_plays long, n_devices long"
+COUNT_COLUMNS = [c.split()[0] for c in COUNT_SCHEMA.split(", ")]
 PLAY_SCHEMA = "topic string, kafka_partition int, kafka_offset bigint, uid string, window_start timestamp"
 
 
@@ -226,8 +257,7 @@ def open_window_counts(spark: SparkSession, out: str, last_batch: int = -1, part
                        lateness_seconds: int = 3600, window_seconds: int = 600) -> DataFrame:
     """Counts so far of the windows still open after batch ``last_batch`` (by default, of all windows)."""
     after = _closed_until(spark, out, last_batch, partitions, lateness_seconds)
-    return _window_counts(spark, out, after, None, window_seconds).select("window_start", "window_end", "topic",
-                                                                          "n_plays", "n_devices")
+    return _window_counts(spark, out, after, None, window_seconds).select(*COUNT_COLUMNS)
 
 
 def preview_stream(spark: SparkSession, path: str, sink: str, checkpoint: str, n: int = 10,
@@ -270,7 +300,7 @@ def read_play_log_stream_once(spark: SparkSession, tables_dir: str) -> DataFrame
 def stream_land_play_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "stream_land_play_events")
     _finish(land_play_events_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint"))
-    return spark.read.option("basePath", f"{out}/events").parquet(f"{out}/events/batch_id=*").drop("batch_id")
+    return read_batches(spark, f"{out}/events", landing.SCHEMA).select(*logs.EVENT_COLUMNS)
 
 
 def _snapshot_loader(spark: SparkSession, tables_dir: str) -> Callable[[], DataFrame]:
@@ -284,7 +314,7 @@ def stream_recommendations(spark: SparkSession, tables_dir: str,
     snap = RefreshingSnapshot(spark, _snapshot_loader(spark, tables_dir), f"{out}/snapshot", **kwargs)
     _finish(recommendations_stream(spark, _log_path(tables_dir), snap, f"{out}/hits",
                                    f"{out}/checkpoint", miss_sink=f"{out}/misses"))
-    return spark.read.option("basePath", f"{out}/hits").parquet(f"{out}/hits/batch_id=*").select(*REC_COLUMNS)
+    return read_batches(spark, f"{out}/hits", REC_SCHEMA).select(*REC_COLUMNS)
 
 
 def refreshing_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +322,7 @@ def refreshing_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = RefreshingSnapshot(spark, _snapshot_loader(spark, tables_dir), f"{out}/snapshot")
     _finish(refreshing_lookup_stream(spark, _log_path(tables_dir), snap, f"{out}/rows",
                                      f"{out}/checkpoint"))
-    return spark.read.option("basePath", f"{out}/rows").parquet(f"{out}/rows/batch_id=*").drop("batch_id")
+    return read_batches(spark, f"{out}/rows", f"{REC_SCHEMA}, hit boolean, snapshot_loaded_at timestamp").drop("batch_id")
 
 
 def stream_latest_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,18 +330,19 @@ def stream_latest_recommendations(spark: SparkSession, tables_dir: str) -> DataF
     snapshot = _snapshot_loader(spark, tables_dir)().select("item_key", "neighbours")
     _finish(latest_recommendations_stream(spark, _log_path(tables_dir), snapshot, f"{out}/table",
                                           f"{out}/checkpoint"))
-    current = serving_store.current_version(spark, f"{out}/table")
-    if current is None:
-        return spark.createDataFrame([], "uid string, item_key string, recs array<string>, log_ts timestamp")
-    return spark.read.parquet(current)
+    return latest_table(spark, f"{out}/table").read().select("uid", "item_key", "recs", "log_ts")
 
 
-def windowed_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the windowed counts over the whole table; all windows close where the input ends."""
+def windowed_play_counts(spark: SparkSession, tables_dir: str, files_a_batch: int = 100) -> DataFrame:
+    """Run the windowed counts over the whole table; windows still open at its end are counted then."""
     out = _run(spark, "windowed_play_counts")
-    query = windowed_play_counts_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint")
+    places = tables.play_log_records(spark, tables_dir).where(F.col("topic").isin(*LOG_TOPICS)).select("topic", "kafka_partition")
+    partitions = places.distinct().count()
+    query = windowed_play_counts_stream(spark, _log_path(tables_dir), out, f"{out}/checkpoint", partitions, max_files_per_trigger=files_a_batch)
     _finish(query)
-    return open_window_counts(spark, out)
+    last = max((int(b.split("=")[1]) for b in serving_store.folder_names(spark, f"{out}/clocks", "batch_id=")), default=-1)
+    closed = read_batches(spark, f"{out}/counts", COUNT_SCHEMA).select(*COUNT_COLUMNS)
+    return closed.unionByName(open_window_counts(spark, out, last, partitions))
 
 
 def stream_rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,5 +355,5 @@ def stream_rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 def preview_log_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _run(spark, "preview_log_batches")
     _finish(preview_stream(spark, _log_path(tables_dir), f"{out}/preview", f"{out}/checkpoint"))
-    return spark.read.option("basePath", f"{out}/preview").parquet(f"{out}/preview/batch_id=*")
+    return read_batches(spark, f"{out}/preview", PREVIEW_SCHEMA)
 

@@ -9,8 +9,6 @@ from pyspark.sql import types as T
 from simrec.config import LOG_TOPICS
 from simrec.sources.tables import PLAY_LOG_SCHEMA
 
-RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
-
 # The columns of a Kafka record as the Kafka source delivers them.
 KAFKA_RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.BinaryType()),
@@ -64,14 +62,3 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *,
             reader = reader.option("pathGlobFilter", path_glob)
         records = reader.parquet(path)
     return records.where(F.col("topic").isin(*topics))
-
-
-def drop_redelivered(records: DataFrame) -> DataFrame:
-    """Drop redelivered copies of records across micro-batches, however late they come.
-
-    There is no time limit: one partition may lag days behind another, and a
-    watermark, which follows the newest record of any partition, would drop its
-    records unseen.  The state is one short key per record; keep it on disk
-    with ``spark.sql.streaming.stateStore.providerClass`` set to RocksDB.
-    """
-    return records.dropDuplicates(RECORD_KEY)

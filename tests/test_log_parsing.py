@@ -17,6 +17,7 @@ def msg(text):
     return quote(text, safe="")
 
 
+QUOTE_INSIDE = msg('{"aid":[1.0,"2"],"atype":"x\\":5"}')
 BASE_MSG = msg('{"aid":"7","atype":"1"}')
 
 # (query, default (uid, aid, atype, error), legacy (uid, aid, atype))
@@ -39,6 +40,10 @@ CASES = [
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7\",\"atype\":null}')}", ("u1", "7", None, "null_field"), ("u1", "7", "-1")),
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7\",\"aid\":\"8\",\"atype\":\"2\"}')}", ("u1", "8", "2", None), ("u1", "List(7, 8)", "2")),
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":7.10,\"atype\":1e3}')}", ("u1", "7.10", "1e3", None), ("u1", "7.10", "1e3")),
+    (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7.1\",\"atype\":1,\"y\":{\"aid\":7.10}}')}", ("u1", "7.1", "1", None), ("u1", "7.1", "1")),
+    (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":-0,\"atype\":1e400}')}", ("u1", "-0", "1e400", None), ("u1", "-0", "1e400")),
+    (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":01,\"atype\":1}')}", ("u1", None, None, "bad_json"), ("u1", "-1", "-1")),
+    (f"ltype=iphonevv&uid=u1&msg={QUOTE_INSIDE}", ("u1", '[1.0,"2"]', 'x":5', None), ("u1", '[1.0,"2"]', 'x":5')),
     (f"ltype=iphonevv&uid=u1&msg={msg('{\"aid\":\"7.1\",\"atype\":\"1\"} x')}", ("u1", None, None, "bad_json"), ("u1", "-1", "-1")),
     (f"ltype=iphonevv&uid&msg={BASE_MSG}", (None, "7", "1", None), (None, "7", "1")),
 ]

@@ -72,7 +72,7 @@ def test_values_as_written_and_no_object_inside_a_string(spark):
     from pyspark.sql import functions as F
     from simrec.functions.sdkcodec import encode_text
     # Reports made up for the test.
-    texts = ['{"uid":7.10,"value":{"contentid":1e3,"playtime":5}}', '{"uid":"u","value":"{\\"contentid\\":\\"4\\"}"}', '{"uid":"u","value":[1]}']
+    texts = ['{"uid":7.10,"value":{"contentid":1e3,"playtime":5,"uid":-0}}', '{"uid":"u","value":"{\\"contentid\\":\\"4\\"}"}', '{"uid":"u","value":[1]}']
     df = spark.createDataFrame(list(enumerate(texts)), "report_id long, t string").select(
         "report_id", F.lit(None).cast("timestamp").alias("received_at"), F.lit("").alias("client_ip"), encode_text(F.col("t")).alias("payload"))
     got = {r["report_id"]: (r["uid"], r["contentid"], r["playtime"], r["error"]) for r in sdk.decode_sdk_reports(df).collect()}
