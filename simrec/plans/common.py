@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from simrec.operators import logs
 from simrec.sources import landing, tables
-from simrec.sources.serving_store import file_system
+from simrec.sources.serving_store import file_system, folder_names
 
 
 def events(spark: SparkSession, tables_dir: str, fields: tuple[str, ...] = ()) -> DataFrame:
@@ -41,3 +41,15 @@ def read_batches(spark: SparkSession, sink: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("basePath", sink)
             .parquet(f"{sink.rstrip('/')}/batch_id=*"))
+
+
+def last_batch(spark: SparkSession, sink: str, schema: str, before: int | None = None) -> DataFrame:
+    """What the last micro-batch (``before`` a given one) wrote to ``sink``; nothing if there was none.
+
+    State that each batch writes anew is read this way, so that repeating a batch starts from the same state.
+    """
+    past = [int(name.split("=")[1]) for name in folder_names(spark, sink, "batch_id=")]
+    past = [b for b in past if before is None or b < before]
+    if not past:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{sink.rstrip('/')}/batch_id={max(past)}")

@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simrec.operators.logs import RECORD_KEY
-from simrec.plans.common import write_batch
-from simrec.sources import serving_store
+from simrec.plans.common import last_batch, write_batch
 
 BLOCK = 1 << 20
 
@@ -39,11 +38,7 @@ class SeenOffsets:
 
     def ranges(self, before: int | None = None) -> DataFrame:
         """The ranges after the last batch, or the last one ``before`` a batch."""
-        batches = [int(name.split("=")[1]) for name in serving_store.folder_names(self.spark, self.root, "batch_id=")]
-        past = [b for b in batches if before is None or b < before]
-        if not past:
-            return self.spark.createDataFrame([], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(f"{self.root}/batch_id={max(past)}")
+        return last_batch(self.spark, self.root, _SCHEMA, before)
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's records that no earlier batch held, each once."""

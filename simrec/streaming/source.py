@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from simrec.config import LOG_TOPICS
-from simrec.sources.tables import PLAY_LOG_SCHEMA
+from simrec.sources.tables import PLAY_LOG_SCHEMA, SDK_REPORT_SCHEMA
 
 # The columns of a Kafka record as the Kafka source delivers them.
 KAFKA_RECORD_SCHEMA = T.StructType([
@@ -62,3 +62,11 @@ def read_log_stream(spark: SparkSession, path: str | None = None, *,
             reader = reader.option("pathGlobFilter", path_glob)
         records = reader.parquet(path)
     return records.where(F.col("topic").isin(*topics))
+
+
+def read_report_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """SDK reports as a stream of Parquet files with the raw table's schema."""
+    reader = spark.readStream.schema(SDK_REPORT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
