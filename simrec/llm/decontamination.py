@@ -14,6 +14,8 @@ share a run of words with an item leave the scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ SHINGLE = 5
 #: Windows at 0.8 similarity differ in about 9 of 64 bits; 23 is some five standard deviations further.
 RADIUS = 23
 
-#: The benchmark's shingles are sent to every task up to this many rows (about 40 bytes each).
+#: So many of the benchmark's shingles are sent to every task at once (about 40 bytes each); more take several passes.
 MOST_SENT = 1_000_000
 
 
@@ -69,24 +71,34 @@ def find_items(docs: DataFrame, items: DataFrame, keys: list[str], text: str = "
     Returns ``keys`` (columns of ``docs`` that tell its rows apart), ``item``,
     ``first_word``, ``n_words`` and ``similarity``.  Clean documents have no
     row.  Null and empty texts hold nothing and are held nowhere.  Items under
-    five words are found only where they are the whole text.
+    five words are found where all their words follow one another.  Rows with
+    equal keys count as one document.
     """
-    items = (items.select(F.col(item_id).alias("item"), words(filled(item_text)).alias("_words"))
-             .select("item", F.size("_words").alias("n_words"), shingles("_words").alias("_own")).where("n_words > 0"))
-    marks = (items.select("item", "n_words", F.size("_own").alias("_n"), F.posexplode_outer("_own").alias("_offset", "_hash"))
-             .groupBy("_hash", "item").agg(F.min("_offset").alias("_offset"), F.first("_n").alias("_n"), F.first("n_words").alias("n_words")))
-    if marks.count() <= MOST_SENT:
-        marks = F.broadcast(marks)
-
-    hashed = (docs.select(*keys, words(filled(text)).alias("_words"))
-              .select(*keys, shingles("_words").alias("_all")))
-    # In one generated loop: the array of a text is only copied for the places that match.
-    # The outer form keeps the optimizer from testing the array beforehand, which would build it anew for each word.
-    found = hashed.select(*keys, "_all", F.posexplode_outer("_all").alias("_at", "_hash")).join(marks, "_hash")
+    items = cut_lineage(items.select(F.col(item_id).alias("item"), words(filled(item_text)).alias("_words"))
+                        .select("item", F.size("_words").alias("n_words"), shingles("_words").alias("_own")).where("n_words > 0"))
+    marks = cut_lineage(
+        items.select("item", "n_words", F.size("_own").alias("_n"), F.least("n_words", F.lit(SHINGLE)).alias("_size"),
+                     F.posexplode_outer("_own").alias("_offset", "_hash"))
+        .groupBy("_hash", "_size", "item").agg(F.min("_offset").alias("_offset"), F.first("_n").alias("_n"), F.first("n_words").alias("n_words")))
+    passes = max(1, -(-marks.count() // MOST_SENT))
+    sizes = sorted({SHINGLE, *(r["_size"] for r in marks.select("_size").distinct().collect())})  # 1 to 5
+
+    own_words = docs.select(*keys, words(filled(text)).alias("_words"))
+    found = []
+    for size in sizes:
+        hashed = own_words.select(*keys, shingles("_words", size).alias("_all"))
+        # In one generated loop: the array of a text is only copied for the places that match.
+        # The outer form keeps the optimizer from testing the array beforehand, which would build it anew for each word.
+        each = hashed.select(*keys, "_all", F.posexplode_outer("_all").alias("_at", "_hash"))
+        for part in range(passes):
+            sent = marks.where((F.col("_size") == size) & (F.pmod("_hash", F.lit(passes)) == part)).drop("_size")
+            found.append(each.join(F.broadcast(sent), "_hash"))
     start = F.greatest(F.least(F.col("_at") - F.col("_offset"), F.size("_all") - F.col("_n")), F.lit(0))
-    windows = (found.select(*keys, "item", "n_words", start.alias("first_word"), F.slice("_all", start + 1, F.col("_n")).alias("_window"))
-               .groupBy(*keys, "item", "n_words", "first_word").agg(F.first("_window").alias("_window"))
-               .withColumn("_print", simhash("_window")))
+    windows = (reduce(DataFrame.unionByName, found)
+               .select(*keys, "item", "n_words", start.alias("first_word"), F.slice("_all", start + 1, F.col("_n")).alias("_window"))
+               # The hash keeps windows of different rows apart whose keys are equal or null.
+               .groupBy(*keys, "item", "n_words", "first_word", F.hash("_window").alias("_told")).agg(F.first("_window").alias("_window"))
+               .drop("_told").withColumn("_print", simhash("_window")))
     # Written out, so that each fingerprint is computed once and not again for every comparison.
     windows = cut_lineage(windows)
     known = cut_lineage(items.select("item", "_own").withColumn("_known", simhash("_own")))

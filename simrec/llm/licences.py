@@ -8,8 +8,9 @@ nothing:
 
 * prefix: a window that meets the threshold holds one of the template's first
   ``size - needed + 1`` words, so only places around these are looked at;
-* length: all windows around such a place together hold at least ``needed`` of
-  the template's distinct words.
+* position: if that word is the rarest one a window shares, all others come
+  after it in the order, and the windows around the place must hold enough of these;
+* length: windows have a fixed length, so only places within it are compared.
 
 Everything is column expressions.  Templates are a short list given by the
 caller; texts are never shuffled.
@@ -18,6 +19,9 @@ caller; texts are never shuffled.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +38,35 @@ PHRASES = {
 #: Windows are longer than their template by this factor, for words put in between.
 ROOM = 1.5
 
-#: Usual notices in short form; a window holding most of their words gets the label.
-TEMPLATES = {
-    "apache-2": "licensed under the apache license version 2 0",
-    "cc-by-nc": "licensed under creative commons attribution noncommercial 4 0 international license",
-    "cc-by-sa": "licensed under creative commons attribution sharealike 4 0 international license",
-    "gpl-3": "this work is licensed under the gnu general public license version 3",
-    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software",
-    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-}
+
+
+class Template(NamedTuple):
+    """A usual notice.  A window with most of its words gets the label, if it also holds all ``telling`` phrases and no ``barred`` word."""
+
+    label: str
+    text: str
+    telling: tuple[str, ...] = ()
+    barred: tuple[str, ...] = ()
+
+
+_COMMONS = "licensed under a creative commons attribution 4 0 international license"
+_GPL = ("this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+        "as published by the free software foundation either {} of the license or at your option any later version")
+
+#: Some licences differ in one word or number, which must therefore be there.
+TEMPLATES = [
+    Template("apache-2", "licensed under the apache license version 2 0", ("apache", "version 2")),
+    Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Template("cc-by", _COMMONS, ("attribution",), ("noncommercial", "sharealike", "noderivatives", "noderivs")),
+    Template("cc-by-nc", _COMMONS.replace("attribution", "attribution noncommercial"), ("noncommercial",), ("sharealike", "noderivatives", "noderivs")),
+    Template("cc-by-nc-sa", _COMMONS.replace("attribution", "attribution noncommercial sharealike"), ("noncommercial", "sharealike")),
+    Template("cc-by-sa", _COMMONS.replace("attribution", "attribution sharealike"), ("sharealike",), ("noncommercial",)),
+    Template("gpl-2", _GPL.format("version 2"), ("version 2",), ("lesser", "affero")),
+    Template("gpl-2", "licensed under the gnu general public license version 2", ("general public license version 2",), ("lesser", "affero")),
+    Template("gpl-3", _GPL.format("version 3"), ("version 3",), ("lesser", "affero")),
+    Template("gpl-3", "licensed under the gnu general public license version 3", ("general public license version 3",), ("lesser", "affero")),
+    Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+]
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
@@ -73,34 +97,49 @@ def word_frequencies(docs: DataFrame, text: str, vocabulary: list[str]) -> dict[
     return {r["word"]: r["n"] for r in counts.collect()}
 
 
-def template_matches(text_words: str, anchors: str, orders: dict[str, list[str]], widths: dict[str, int],
-                     threshold: float) -> Column:
+def template_matches(text_words: str, anchors: str, templates: list[Template], orders: list[list[str]], threshold: float) -> Column:
     """Label and share of each template that a window of a text's words contains to ``threshold``.
 
-    ``orders`` has each template's distinct words, the corpus's rarest first,
-    and ``widths`` the length of its windows.  ``anchors`` are the places (``at``,
-    from 0) and words of all prefix words in the text.
+    ``orders`` has each template's distinct words, the corpus's rarest first.
+    ``anchors`` are the places (``at``, from 0) and words of all prefix words in the text.
     """
     found = []
-    for label, order in orders.items():
-        share = _best_share(text_words, anchors, order, widths[label], threshold)
-        found.append(F.when(share >= threshold - 1e-9, F.struct(F.lit(label).alias("label"), share.alias("share"))))
+    for template, order in zip(templates, orders, strict=True):
+        share = _best_share(text_words, anchors, template, order, threshold)
+        found.append(F.when(share >= threshold - 1e-9, F.struct(F.lit(template.label).alias("label"), share.alias("share"))))
     return F.array_compact(F.array(*found))
 
 
-def _best_share(text_words: str, anchors: str, order: list[str], width: int, threshold: float) -> Column:
+def width(template: Template) -> int:
+    """The length of a template's windows."""
+    return math.ceil(ROOM * len(template.text.split(" ")))
+
+
+def _best_share(text_words: str, anchors: str, template: Template, order: list[str], threshold: float) -> Column:
     """The largest share of a template in a window around its prefix words; null if none can meet the threshold."""
-    def shared(start: Column, length: Column) -> Column:
-        return F.size(F.array_intersect(F.slice(text_words, start + 1, length), F.lit(order)))
+    size, needed, every = width(template), _needed(order, threshold), F.lit(order)
+
+    def shared(start: Column, length: int, wanted: Column) -> Column:
+        return F.size(F.array_intersect(F.slice(text_words, start + 1, F.lit(length)), wanted))
 
     def first(anchor: Column) -> Column:
-        return F.greatest(anchor["at"] - (width - 1), F.lit(0))
+        return F.greatest(anchor["at"] - (size - 1), F.lit(0))
+
+    def enough(anchor: Column) -> Column:
+        # If this is the window's rarest word, all it shares is from here on in the order.
+        rank = F.array_position(every, anchor["word"]).cast("int")
+        return rank.between(1, len(order) - needed + 1) & (shared(first(anchor), 2 * size - 1, F.slice(every, F.greatest(rank, F.lit(1)), F.lit(len(order)))) >= needed)
+
+    def told(start: Column) -> Column:
+        window = F.concat(F.lit(" "), F.array_join(F.slice(text_words, start + 1, F.lit(size)), " "), F.lit(" "))
+        good = [F.contains(window, F.lit(f" {t} ")) for t in template.telling] + [~F.contains(window, F.lit(f" {t} ")) for t in template.barred]
+        return reduce(and_, good, F.lit(True))
+
+    def best(anchor: Column) -> Column:
+        starts = F.sequence(first(anchor), anchor["at"])
+        return F.array_max(F.transform(starts, lambda i: F.when((shared(i, size, every) >= needed) & told(i), shared(i, size, every))))
 
-    needed = _needed(order, threshold)
-    near = F.filter(anchors, lambda a: F.array_contains(F.lit(_prefix(order, threshold)), a["word"])
-                    & (shared(first(a), F.lit(2 * width - 1)) >= needed))
-    most = F.transform(near, lambda a: F.array_max(F.transform(F.sequence(first(a), a["at"]), lambda i: shared(i, F.lit(width)))))
-    return F.array_max(most) / F.lit(float(len(order)))
+    return F.array_max(F.transform(F.filter(anchors, enough), best)) / F.lit(float(len(order)))
 
 
 def _prefix(order: list[str], threshold: float) -> list[str]:
@@ -112,22 +151,22 @@ def _needed(order: list[str], threshold: float) -> int:
 
 
 def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] = PHRASES,
-                  templates: dict[str, str] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+                  templates: list[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Licence notices of every whole text.
 
     Returns the columns of ``docs`` but for the text, and: ``n_words``;
     ``places`` (word positions of all exact phrases); ``base_labels`` and
     ``labels`` (arrays, distinct and sorted; the latter with the template
     matches); ``score``, the best template containment, 1 for a phrase.  A null
-    or empty text has no words, places or labels and scores 0.
+    or empty text has no words, places or labels and scores 0.  Columns named like
+    the new ones are replaced.
     """
-    kept = [c for c in docs.columns if c != text]
-    vocabulary = sorted({w for t in templates.values() for w in t.split(" ")})
+    kept = [c for c in docs.columns if c not in (text, "n_words", "places", "base_labels", "labels", "score")]
+    vocabulary = sorted({w for t in templates for w in t.text.split(" ")})
     seen = word_frequencies(docs, text, vocabulary)
-    orders = {label: sorted(set(t.split(" ")), key=lambda w: (seen.get(w, 0), w)) for label, t in templates.items()}
+    orders = [sorted(set(t.text.split(" ")), key=lambda w: (seen.get(w, 0), w)) for t in templates]
     # Only texts with a word of some template's prefix can hold a matching window.
-    prefixes = sorted({w for o in orders.values() for w in _prefix(o, threshold)})
-    widths = {label: math.ceil(ROOM * len(t.split(" "))) for label, t in templates.items()}
+    prefixes = sorted({w for o in orders for w in _prefix(o, threshold)})
 
     body = filled(text)
     hit = body.rlike("|".join(map(_loose, phrases)))
@@ -140,7 +179,7 @@ def find_licences(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
     marked = marked.withColumn("_anchors", places)
     none = F.array().cast("array<int>")
     starts = {p: F.when(F.col("_hit"), phrase_starts("_words", p)).otherwise(none) for p in phrases}
-    matches = template_matches("_words", "_anchors", orders, widths, threshold)
+    matches = template_matches("_words", "_anchors", templates, orders, threshold)
     found = marked.select(*kept, "n_words", *[s.alias(f"_at{i}") for i, s in enumerate(starts.values())], matches.alias("_matches"))
     base = F.array_compact(F.array(*[F.when(F.size(f"_at{i}") > 0, F.lit(label)) for i, label in enumerate(phrases.values())]))
     return found.select(

@@ -36,13 +36,17 @@ PATTERNS = {
     # Twelve digits or more, the whole run of digits with single blanks or hyphens between them.
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    # National numbers, grouped as 3-3-4 digits: only the classifier can accept these.
-    "local": r"(?<![0-9+().-])(?<![0-9+)]\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![\x20.-]?[0-9])",
+    # National numbers in groups of two digits or more: only the classifier can accept these.
+    "local": r"(?<![0-9+().-])(?<![0-9+)][\x20/])\(?[0-9]{2,5}\)?(?:[\x20./-][0-9]{2,8}){1,4}+(?![\x20./-]?[0-9])",
 }
 
 #: A character that every match of the kind holds, looked for before the pattern.
 HOLDS = {"email": "@", "ip": ".", "card": "", "phone": "+", "local": ""}
 
+#: The grouping of national numbers that needs no announcement, and dates.
+USUAL = r"^\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"
+DATE = r"^(?:(?:19|20)[0-9]{2}[./-][0-9]{2}[./-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[./-](?:19|20)[0-9]{2})"
+
 #: Words that announce personal data.
 CUES = r"(?i)\b(?:phone|tel|telefon|call|mobile|mail|email|contact|card|visa|kontakt|correo|courriel|fax)\b"
 
@@ -67,7 +71,9 @@ def check(span: Column) -> Column:
     small = F.forall(F.split(value, r"\."), lambda p: p.rlike("^0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     return (F.when(span["kind"] == "email", F.lit(True)).when(span["kind"] == "ip", small)
             .when(span["kind"] == "card", luhn(digits))
-            .when(span["kind"] == "phone", F.length(digits).between(9, 15)).otherwise(F.length(digits) == 10))
+            .when(span["kind"] == "phone", F.length(digits).between(9, 15))
+            # Dates and amounts are grouped alike, so unusual groupings need a word that announces a number.
+            .otherwise(F.length(digits).between(8, 11) & ~value.rlike(DATE) & (value.rlike(USUAL) | span["before"].rlike(CUES))))
 
 
 def votes(span: Column) -> list[Column]:
@@ -116,9 +122,10 @@ def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0
     Returns the columns of ``docs`` but for the text, ``base`` (checked matches
     of the four kinds) and ``spans`` (those and what the classifier adds where
     no base span lies).  A null or empty text has none; without any candidate
-    in the corpus nothing is trained and nothing added.
+    in the corpus nothing is trained and nothing added.  Columns named like the
+    new ones are replaced.
     """
-    kept, body = [c for c in docs.columns if c != text], filled(text)
+    kept, body = [c for c in docs.columns if c not in (text, "base", "spans")], filled(text)
     digit = body.rlike("[0-9]")
     found = F.concat(*[
         F.when(F.contains(body, F.lit(HOLDS[k])) if HOLDS[k] else digit, matches(body, k, p)).otherwise(no_spans())
@@ -137,8 +144,11 @@ def find_personal_data(docs: DataFrame, text: str = "text", threshold: float = 0
     accepted = np.zeros(1 << labelers, dtype=bool)
     if len(codes):
         accepted = train_classifier(codes, counts, reliabilities(codes, counts, labelers), labelers) >= threshold
-    base = F.filter("_found", lambda s: s["kind"].isin(KINDS) & (s["code"] % 2 == 1))
-    added = F.filter("_found", lambda s: F.get(F.lit(accepted.tolist()), s["code"]) & ~F.exists(
+    def checked(s: Column) -> Column:
+        return s["kind"].isin(KINDS) & (s["code"] % 2 == 1)
+
+    base = F.filter("_found", checked)
+    added = F.filter("_found", lambda s: ~checked(s) & ((s["kind"] != "local") | (s["code"] % 2 == 1)) & F.get(F.lit(accepted.tolist()), s["code"]) & ~F.exists(
         "base", lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
     return seen.withColumn("base", base).select(*kept, "base", F.concat("base", added).alias("spans"))
 

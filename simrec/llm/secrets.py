@@ -78,13 +78,14 @@ SHAPES, FILE = 14, 3
 FEATURES = SHAPES + FILE + 2 * WORD_CELLS
 
 
-def features(text: str, start: int, tokens: list[re.Match], file: list[bool]) -> list[list[int]]:
-    """The features that hold for each token of the passage that begins at ``start``."""
+def features(text: str, tokens: list[re.Match], file: list[bool], first: int = 0, last: int | None = None) -> list[list[int]]:
+    """The features that hold for each token of a passage, or for those from ``first`` to before ``last``."""
+    start = tokens[0].start()
     before = text[max(0, start - 40):start].split()
     words = [_word_cell(w) for w in before[-2:]]
     out = []
-    for i, match in enumerate(tokens):
-        t = match[0]
+    for i in range(first, len(tokens) if last is None else min(last, len(tokens))):
+        t = tokens[i][0]
         digits = sum(c in "0123456789" for c in t)
         letters = len(t) - digits if t[0].isalnum() else 0
         held = [
@@ -121,9 +122,9 @@ class Field:
         pairs[OUTSIDE, INSIDE] = -1e9
         return pairs
 
-    def best(self, own: list[list[int]]) -> list[int]:
-        """The most likely tags, by Viterbi."""
-        scores, pairs = self.scores(own), self.allowed()
+    def best(self, scores: np.ndarray) -> list[int]:
+        """The most likely tags of tokens with the given ``scores``, by Viterbi."""
+        pairs = self.allowed()
         at = scores[0] + pairs[OUTSIDE]
         steps = []
         for s in scores[1:]:
@@ -175,7 +176,7 @@ class Field:
         return single, double
 
 
-#: Longer passages are tagged in pieces of so many tokens, each starting outside.
+#: The features of so many tokens are held at once.
 PIECE = 200
 
 
@@ -185,17 +186,15 @@ def _announced(text: str, start: int, end: int) -> bool:
     return SIGNED.search(passage) is not None or LETTERS.match(passage) is not None and CUE.search(text[max(0, start - 40):start]) is not None
 
 
-def passages(text: str) -> Iterator[tuple[list[re.Match], list[list[int]]]]:
-    """The tokens and features of every passage that could hold a secret."""
+def passages(text: str) -> Iterator[tuple[list[re.Match], Iterator[list[list[int]]]]]:
+    """The tokens of every passage that could hold a secret, and their features piece by piece."""
     file = None
     for match in PASSAGE.finditer(text):
         if not DIGIT.search(text, *match.span()) and not _announced(text, *match.span()):
             continue
         file = file or file_features(text)
         tokens = list(TOKEN.finditer(text, match.start(), match.end()))
-        for i in range(0, len(tokens), PIECE):
-            piece = tokens[i:i + PIECE]
-            yield piece, features(text, piece[0].start(), piece, file)
+        yield tokens, (features(text, tokens, file, i, i + PIECE) for i in range(0, len(tokens), PIECE))
 
 
 def learn(texts: list[str]) -> Field:
@@ -204,13 +203,13 @@ def learn(texts: list[str]) -> Field:
     for text in texts:
         spans = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
         spans += [(a, b) for kind, a, b in base_spans(text) if kind != "assign" and not text[a:b].isdigit()]
-        for tokens, own in passages(text):
+        for tokens, pieces in passages(text):
             tags, open_ = [], None
             for t in tokens:
                 span = next((s for s in spans if s[0] <= t.start() and t.end() <= s[1]), None)
                 tags.append(OUTSIDE if span is None else INSIDE if span == open_ else BEGIN)
                 open_ = span
-            taught.append((own, tags))
+            taught += [(own, tags[i * PIECE:(i + 1) * PIECE]) for i, own in enumerate(pieces)]
     field = Field()
     field.tokens[0, OUTSIDE] = 1  # without evidence a token is outside
     field.fit(taught)
@@ -221,8 +220,8 @@ def find_spans(text: str, field: Field) -> list[tuple[str, int, int]]:
     """All spans of a text: the patterns', and what the random field tags elsewhere."""
     base = base_spans(text)
     added = []
-    for tokens, own in passages(text):
-        tags = field.best(own)
+    for tokens, pieces in passages(text):
+        tags = field.best(np.concatenate([field.scores(own) for own in pieces]))
         for i, tag in enumerate(tags):
             if tag == BEGIN:
                 end = i + 1
@@ -266,9 +265,11 @@ def find_secrets(docs: DataFrame, text: str = "text", sample: int = SAMPLE, mask
     Offsets count code points; ends are exclusive.  With ``mask`` each secret
     is replaced in the text.  Null and empty texts have no secrets and stay as
     they are.  ``sample`` texts with long runs of letters or digits, picked by
-    a hash, teach the random field; without any it tags nothing.
+    a hash, teach the random field; without any it tags nothing.  A column named
+    ``secrets`` is replaced.
     """
     small_batches(docs)
+    docs = docs.drop("secrets")
     field = learn(lessons(docs.select(filled(text).alias("text")), sample))
     names = docs.columns
     place = names.index(text)

@@ -77,8 +77,9 @@ def assign_shards(rows: DataFrame, key: str, shards: int, points: int = 64) -> D
     Returns ``rows`` with the two columns; shard sizes differ by one at most.
     Rows with a null key share one place on the ring and repeated keys theirs;
     they are spread like any other rows once their shard is full.  An empty
-    table stays empty.  ``rows`` should be narrow: all its columns are shuffled.
+    table stays empty.  Columns named like the new ones are replaced.  ``rows`` should be narrow: all its columns are shuffled.
     """
+    rows = rows.drop("shard", "slot")
     ring = build_ring(rows, shards, points)
     # Cutting the ring's positions at equal steps finds an arc with few comparisons.
     at = F.xxhash64(F.lit("key"), F.col(key))

@@ -257,16 +257,16 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, text: str = "text", ids:
     ``token_ids`` and the ``decoded`` text; with ``digests`` also their SHA-256
     (ids as little-endian unsigned 32-bit integers).  A null or empty text has
     no tokens and decodes to the empty text; other columns pass as they are,
-    nulls and repeated rows included.
+    nulls and repeated rows included.  Columns named like the new ones are replaced.
     """
     small_batches(docs)
     with open(tokenizer_file, encoding="utf-8") as f:
         content = f.read()
-    kept = [c for c in docs.columns if c != text]
     extra = ["n_tokens long"]
     extra += ["token_ids array<int>", "decoded string"] if ids else []
     extra += ["ids_sha256 string", "decoded_sha256 string"] if digests else []
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text] + extra)
+    kept = [c for c in docs.columns if c != text and c not in {e.split()[0] for e in extra}]
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept] + extra)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = encoder(content, cut_bits)

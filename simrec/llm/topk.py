@@ -92,12 +92,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, vec_id: str = "vec_id"
 
     Vectors are arrays of whole numbers of one length.  Returns ``query_id,
     rank, vec_id, score``; ties go to the smaller id, and fewer rows come back
-    when there are fewer.  Null vectors and vectors with null elements take no
-    part; rows that repeat an id are ranked each on its own.
+    when there are fewer.  Null vectors, vectors with null elements and those of
+    another length than most take no part; rows that repeat an id are ranked each on its own.
     """
     usable = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull())
     vectors, queries = (x.select(vec_id, F.col(vector).cast("array<double>").alias(vector)).where(usable) for x in (vectors, queries))
-    n = vectors.count()
+    # Vectors have the commonest length; others, empty ones among them, take no part.
+    lengths = vectors.groupBy(F.size(vector).alias("length")).agg(F.count(F.lit(1)).alias("n")).where("length > 0")
+    common = lengths.orderBy(F.desc("n"), "length").first()
+    n, length = (common["n"], common["length"]) if common else (0, -1)
+    vectors, queries = (x.where(F.size(vector) == length) for x in (vectors, queries))
     blocks = max(1, -(-n // CANDIDATES))
     chosen = vectors.orderBy(F.xxhash64(vec_id), vec_id).limit(pivots).collect()
     table = np.array([r[vector] for r in chosen], dtype=np.float64)

@@ -39,8 +39,8 @@ PASSAGES = (1, 4)
 #: At most so many labelled texts teach the classes; the shared backoff counts come from all texts.
 MOST_LABELLED = 200_000
 
-#: Pairs of words are dealt into so many buckets (a power of two) by their hash.
-BUCKET_BITS = 12
+#: Pairs of words are dealt into this many buckets for each part of the input, so that a bucket's size does not grow.
+BUCKETS_A_PART = 16
 
 #: A task passes its pairs on when it holds so many.
 MOST_HELD = 1_500_000
@@ -76,9 +76,9 @@ def _merged(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return _distinct(held)
 
 
-def _packed(keys: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def _packed(keys: np.ndarray, place: np.ndarray, bits: int) -> pa.RecordBatch:
     """A row for each bucket: gaps between its sorted hashes, and places, byte by byte so that they compress well."""
-    shift = np.uint64(64 - BUCKET_BITS)
+    shift = np.uint64(64 - bits)
     bucket = (keys >> shift).astype(np.int32)
     starts = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
     gaps = np.diff(keys, prepend=np.uint64(0))
@@ -102,6 +102,8 @@ def words_before(texts: DataFrame, telling: np.ndarray) -> np.ndarray:
 
     The start of a text counts as a word.  ``texts`` has one column.
     """
+    bits = max(6, (BUCKETS_A_PART * texts.rdd.getNumPartitions()).bit_length())
+
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for _, part in _texts(batches):
@@ -115,10 +117,10 @@ def words_before(texts: DataFrame, telling: np.ndarray) -> np.ndarray:
             held.append(_distinct([(np.where(place < len(telling), before, before + word), place)]))
             n += len(held[-1][0])
             if n >= MOST_HELD:
-                yield _packed(*_distinct(held))
+                yield _packed(*_distinct(held), bits)
                 held, n = [], 0
         if held:
-            yield _packed(*_distinct(held))
+            yield _packed(*_distinct(held), bits)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(telling) + 1, np.int64)
@@ -193,8 +195,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     of its rows are used, picked by a hash.  A quarter of them calibrates the
     score.  Null and empty texts get a score like any other, rows with a null
     id too.  Unless both classes have labelled texts every score is 0.
+    A column named ``toxicity`` is replaced.
     """
     small_batches(docs)
+    docs = docs.drop("toxicity")
     known = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
              .groupBy(F.col(doc_id).alias("_id")).agg(F.max(label).cast("int").alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(most_labelled)

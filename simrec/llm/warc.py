@@ -16,6 +16,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,15 @@ HEADERS = {
     "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
     "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest", "payload_bytes": "X-Payload-Length"}
 
+#: What stands around a column's value in its header: record ids are URIs, digests name their algorithm.
+AROUND = {"record_id": ("<urn:record:", ">"), "refers_to": ("<urn:record:", ">"), "payload_digest": ("sha256:", "")}
+
+#: Begins the id of a record whose own is null.
+NO_ID = "<urn:record-without-id:"
+
+#: Says that a revisited payload is the same by its digest.
+PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 #: Archives are read in pieces of so many bytes.
 PIECE = 1 << 20
 
@@ -38,22 +48,30 @@ def opened(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def header_value(value: str) -> str:
-    """A header's value on one line; characters that would end it are percent-encoded."""
-    return value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
+def header_value(column: str, value: str) -> str:
+    """A column's value on one header line; characters that would end it are percent-encoded."""
+    before, after = AROUND.get(column, ("", ""))
+    return before + value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A") + after
 
 
-def original_value(value: str) -> str:
+def original_value(column: str, value: str) -> str:
+    before, after = AROUND.get(column, ("", ""))
+    if value.startswith(before) and value.endswith(after):
+        value = value[len(before):len(value) - len(after)]
     return value.replace("%0A", "\n").replace("%0D", "\r").replace("%25", "%")
 
 
 def record_bytes(row) -> bytes:
     """One record as a gzip member."""
     payload = bytes(row["payload"] or b"")
-    lines = ["WARC/1.1"]
+    lines = ["WARC/1.1", f"WARC-Date: {datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"]
     for column, header in HEADERS.items():
         if row[column] is not None:
-            lines.append(f"{header}: {header_value(str(row[column]))}")
+            lines.append(f"{header}: {header_value(column, str(row[column]))}")
+    if row["record_id"] is None:  # every record needs an id; this one reads as null again
+        lines.append(f"WARC-Record-ID: {NO_ID}{uuid.uuid4()}>")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {PROFILE}")
     lines.append(f"Content-Length: {len(payload)}")
     packer = zlib.compressobj(1, zlib.DEFLATED, 31)
     raw = "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
@@ -85,10 +103,13 @@ def read_records(file, wanted, payloads: bool) -> Iterator[tuple]:
                 raw = b"".join(parts)
                 end = raw.find(b"\r\n\r\n")
                 if end >= 0:
-                    fields = dict(line.split(": ", 1) for line in raw[:end].decode().split("\r\n")[1:])
-                    values = {c: original_value(fields[h]) if h in fields else None for c, h in HEADERS.items()}
+                    lines = (line.partition(":") for line in raw[:end].decode().split("\r\n")[1:])
+                    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in lines}
+                    values = {c: original_value(c, fields[h.lower()]) if h.lower() in fields else None for c, h in HEADERS.items()}
+                    if (values["record_id"] or "").startswith(NO_ID):
+                        values["record_id"] = None
                     accepted = wanted(values)
-                    head, body = (accepted and payloads, accepted, values, int(fields["Content-Length"])), end + 4
+                    head, body = (accepted and payloads, accepted, values, int(fields["content-length"])), end + 4
                     parts = [raw]
         if head and head[1]:
             content = b"".join(parts)[body:body + head[3]] if head[0] else None
@@ -194,8 +215,11 @@ def as_records(pages: DataFrame, page_id: str, uri: str, content: str, least_byt
     # Only digests that occur again are looked up, so the payloads themselves need not be grouped.
     first = (rows.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    again = F.coalesce(F.col("_first") != F.col("_id"), F.lit(False))
-    return rows.join(first, "payload_digest", "left").select(
+    # Found from ids and digests alone; the payloads then join by id, so that a common page doesn't gather in one task.
+    revisits = (rows.where(F.col("payload_bytes") >= least_bytes).select("_id", "payload_digest").join(first, "payload_digest")
+                .where(F.col("_first") != F.col("_id")).distinct())
+    again = F.col("_first").isNotNull()
+    return rows.join(revisits, ["_id", "payload_digest"], "left").select(
         F.col("_id").cast("string").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
         "target_uri", F.when(again, F.col("_first").cast("string")).alias("refers_to"), "payload_digest", "payload_bytes",
         F.when(~again, F.col("_payload")).alias("payload"))
