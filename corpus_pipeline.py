@@ -33,10 +33,16 @@ def _row() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one, where their names can't clash with an operator's."""
+    return docs.select(*used, F.struct(*[f"`{c}`" for c in docs.columns if c not in used]).alias("_rest"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half; a fifth of the labels stays unused, to test on."""
     labels = table(spark, tables_dir, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-    return score_toxicity(docs, labels).where(F.col("toxicity") < 0.5).select(*docs.columns)
+    scored = score_toxicity(_packed(docs, "doc_id", "text"), labels).where(F.col("toxicity") < 0.5)
+    return scored.select("_rest.*", "doc_id", "text").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -57,7 +63,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    safe = find_secrets(docs, mask=True).select(*docs.columns)
+    safe = find_secrets(_packed(docs, "text"), mask=True).select("_rest.*", "text").select(*docs.columns)
     return safe.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else safe
 
 
