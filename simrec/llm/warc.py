@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, EqualTo, InputPartition, WriterCommitMessage
 
+from simrec.session import cut_lineage
+
 SCHEMA = ("record_id string, record_type string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
 
@@ -213,10 +215,11 @@ def as_records(pages: DataFrame, page_id: str, uri: str, content: str, least_byt
     rows = pages.select(F.col(page_id).alias("_id"), F.col(uri).alias("target_uri"), payload.alias("_payload"))
     rows = rows.withColumn("payload_digest", F.sha2("_payload", 256)).withColumn("payload_bytes", F.octet_length("_payload").cast("long"))
     # Only digests that occur again are looked up, so the payloads themselves need not be grouped.
-    first = (rows.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+    digests = cut_lineage(rows.select("_id", "payload_digest", "payload_bytes"))
+    first = (digests.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
              .agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
     # Found from ids and digests alone; the payloads then join by id, so that a common page doesn't gather in one task.
-    revisits = (rows.where(F.col("payload_bytes") >= least_bytes).select("_id", "payload_digest").join(first, "payload_digest")
+    revisits = (digests.where(F.col("payload_bytes") >= least_bytes).select("_id", "payload_digest").join(first, "payload_digest")
                 .where(F.col("_first") != F.col("_id")).distinct())
     again = F.col("_first").isNotNull()
     return rows.join(revisits, ["_id", "payload_digest"], "left").select(
