@@ -54,12 +54,15 @@ def _finish(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _once(spark: SparkSession, checkpoint: str, handler):
-    """Let ``handler`` see each record once, however late and in which order copies of it come."""
+def _once(spark: SparkSession, checkpoint: str, handler, prepare=lambda records: records):
+    """Let ``handler`` see each record once, however late and in which order copies of it come.
+
+    ``prepare`` is applied to a batch's records first, copies included.
+    """
     seen = SeenOffsets(spark, f"{checkpoint.rstrip('/')}/seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = seen.fresh(batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        fresh = seen.fresh(prepare(batch), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             handler(fresh, batch_id)
             seen.add(fresh, batch_id)
@@ -70,6 +73,7 @@ def _once(spark: SparkSession, checkpoint: str, handler):
 
 
 def _parsed(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parse a micro-batch; unlike a stream's own plan this spreads a batch that came as a single file."""
     return logs.parse_records(records, keep=keep, distinct=False)
 
 
@@ -83,7 +87,7 @@ def read_play_log_stream(spark: SparkSession, path: str, sink: str, checkpoint:
 def land_play_events_stream(spark: SparkSession, path: str, out: str, checkpoint: str,
                             trigger: dict | None = None, **source_options) -> StreamingQuery:
     """Continuously land parsed play events (``out/events``) and the quarantine (``out/quarantine``)."""
-    parsed = _parsed(source.read_log_stream(spark, path, **source_options), keep=("line",))
+    records = source.read_log_stream(spark, path, **source_options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select(*logs.EVENT_COLUMNS), f"{out}/events", batch_id)
@@ -91,7 +95,7 @@ def land_play_events_stream(spark: SparkSession, path: str, out: str, checkpoint
                     .select(*logs.RECORD_KEY, "kafka_ts", "line", "error"),
                     f"{out}/quarantine", batch_id)
 
-    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
+    return _start(records, checkpoint, _once(spark, checkpoint, handle, lambda df: _parsed(df, ("line",))), trigger)
 
 
 def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingSnapshot,
@@ -104,7 +108,7 @@ def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingS
     to ``sink``; with ``miss_sink`` the misses go there.  Production runs use
     ``trigger={"processingTime": "10 seconds"}``.
     """
-    parsed = _parsed(source.read_log_stream(spark, path, **source_options))
+    records = source.read_log_stream(spark, path, **source_options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = snapshot.current()
@@ -117,14 +121,14 @@ def recommendations_stream(spark: SparkSession, path: str, snapshot: RefreshingS
         if miss_sink:
             recs.unpersist()
 
-    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
+    return _start(records, checkpoint, _once(spark, checkpoint, handle, _parsed), trigger)
 
 
 def refreshing_lookup_stream(spark: SparkSession, path: str, snapshot: RefreshingSnapshot,
                              sink: str, checkpoint: str, trigger: dict | None = None,
                              **source_options) -> StreamingQuery:
     """Every recommendable play with its list (or the miss marker) and when its snapshot loaded."""
-    parsed = _parsed(source.read_log_stream(spark, path, **source_options))
+    records = source.read_log_stream(spark, path, **source_options)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         snap = snapshot.current()
@@ -133,7 +137,7 @@ def refreshing_lookup_stream(spark: SparkSession, path: str, snapshot: Refreshin
         write_batch(recs.select(*REC_COLUMNS, "hit", loaded.alias("snapshot_loaded_at")),
                     sink, batch_id)
 
-    return _start(parsed, checkpoint, _once(spark, checkpoint, handle), trigger)
+    return _start(records, checkpoint, _once(spark, checkpoint, handle, _parsed), trigger)
 
 
 #: Devices are dealt into so many parts of the table of latest recommendations.
@@ -158,10 +162,8 @@ def latest_recommendations_stream(spark: SparkSession, path: str, snapshot: Data
     repeated, so neither copies nor a repeated batch change anything.
     ``parts`` must stay the same for a table.
     """
-    recs = recommend.recommend_similar_items(_parsed(source.read_log_stream(spark, path, **source_options)), snapshot)
+    records = source.read_log_stream(spark, path, **source_options)
     columns = [c.split()[0] for c in LATEST_SCHEMA.split(", ")]
-    hits = (recs.where(F.col("hit") & F.col("uid").isNotNull())
-            .withColumn("part", F.pmod(F.xxhash64("uid"), F.lit(parts)).cast("int")).select(*columns))
     order = F.struct("log_ts", *recommend.PLAY_ORDER)
     table = latest_table(spark, table_root)
 
@@ -169,14 +171,17 @@ def latest_recommendations_stream(spark: SparkSession, path: str, snapshot: Data
         return rows.groupBy("uid").agg(F.max_by(F.struct(*columns), order).alias("b")).select("b.*")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        best = newest(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        recs = recommend.recommend_similar_items(_parsed(batch), snapshot)
+        hits = (recs.where(F.col("hit") & F.col("uid").isNotNull())
+                .withColumn("part", F.pmod(F.xxhash64("uid"), F.lit(parts)).cast("int")).select(*columns))
+        best = newest(hits).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = {str(r["part"]) for r in best.select("part").distinct().collect()}
             table.replace(newest(table.read(touched.__contains__).unionByName(best)))
         finally:
             best.unpersist()
 
-    return _start(hits, checkpoint, handle, trigger)
+    return _start(records, checkpoint, handle, trigger)
 
 
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, topic string, n_plays long, n_devices long"
