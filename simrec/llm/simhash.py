@@ -98,7 +98,8 @@ def similar_fingerprints(fingerprints: DataFrame) -> DataFrame:
     many = sizes.where("n > 2").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    members = (probes.join(many, "key").withColumn("own", block).withColumn("other", other)
+    # Spark takes the exploded rows for as few bytes as the fingerprints they come from, so without the hint it may broadcast them.
+    members = (probes.hint("merge").join(many, "key").withColumn("own", block).withColumn("other", other)
                .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "fingerprint"))
     # Sorted by group, so that one task handles many small groups without a call for each.
     links = members.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j").mapInArrow(_forests, "a long, b long")
