@@ -4,11 +4,12 @@ import datetime as dt
 import itertools
 import math
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from simrec.operators import factorization, graph, neighbours, similarity
+from simrec.operators import factorization, graph, nearest, neighbours, similarity
 from simrec.operators.pairs import item_pairs
 from simrec.operators.sequences import session_of, sessionize, with_next
 
@@ -196,3 +197,32 @@ def test_latent_factor_recommendations(spark):
         assert found.get(uid, set()) <= fresh and len(found.get(uid, ())) == len(best)
         shared, total = shared + len(found.get(uid, set()) & set(best)), total + len(best)
     assert shared >= 0.85 * total
+
+
+def test_best_products_equal_a_full_comparison(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "QUERIES", 7)
+    rnd = np.random.default_rng(3)
+    items, users = rnd.integers(-3, 4, (300, 4)).astype(float), rnd.integers(-3, 4, (40, 4)).astype(float)
+    skip = [sorted({int(x) for x in rnd.integers(0, 300, u % 5 * 20)}) for u in range(40)]
+    asked = spark.createDataFrame([(u, users[u].tolist(), skip[u]) for u in range(40)], "id int, vector array<double>, skip array<int>")
+    offered = spark.createDataFrame([(i, items[i].tolist()) for i in range(300)], "id int, vector array<double>")
+    found = nearest.best_products(asked, offered, 5)
+    want = [(u, i, rank, float(users[u] @ items[i])) for u in range(40) for rank, i in enumerate(
+        sorted(set(range(300)) - set(skip[u]), key=lambda i: (-(users[u] @ items[i]), i))[:5], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
+def test_similar_items_are_the_nearest_of_all(spark):
+    # Made-up factors in few directions, so that most items have many equally near ones.
+    rnd = np.random.default_rng(4)
+    factors = [(i, [float(x) for x in rnd.integers(0, 3, 3)]) for i in range(60)]
+    model = SimpleNamespace(itemFactors=spark.createDataFrame(factors, "id int, features array<float>"))
+    items = spark.createDataFrame([(f"{i}_1", i) for i, _ in factors], "item_key string, item_key_id int")
+    unit = {f"{i}_1": np.array(v) / np.linalg.norm(v) for i, v in factors if any(v)}
+    got = {}
+    for r in factorization.similar_items(model, items, 3).orderBy("item_key", "rank").collect():
+        assert math.isclose(r["cosine"], unit[r["item_key"]] @ unit[r["neighbour_key"]], abs_tol=1e-9)
+        got.setdefault(r["item_key"], []).append(r["cosine"])
+    for key, vector in unit.items():
+        best = sorted((vector @ other for name, other in unit.items() if name != key), reverse=True)[:3]
+        assert np.allclose(got[key], best)
