@@ -7,9 +7,10 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from simrec.operators import factorization, graph, nearest, neighbours, similarity
+from simrec.operators import factorization, graph, nearest, neighbours, pair_counts, similarity
 from simrec.operators.pairs import item_pairs
 from simrec.operators.sequences import session_of, sessionize, with_next
 
@@ -54,6 +55,33 @@ def test_pairs_split_hot_groups_exactly(spark, members, block):
     assert got == want
 
 
+@pytest.mark.parametrize(("expanded", "list_size"), [(1 << 20, 2048), (5, 3)])
+def test_counted_pairs_of_sessions_and_devices(spark, monkeypatch, expanded, list_size):
+    monkeypatch.setattr(pair_counts, "EXPANDED", expanded)
+    rnd = random.Random(8)
+    rows = sorted({(f"u{rnd.randint(0, 5)}", rnd.randint(0, 4), f"{rnd.choice('aZé😀')}{rnd.randint(0, 4)}") for _ in range(200)})
+    sessions = {}
+    for uid, session, item in rows:
+        sessions.setdefault((uid, session), set()).add(item)
+    want = {}
+    for key, items in sessions.items():
+        for pair in itertools.combinations(sorted(items, key=str.encode), 2):
+            want.setdefault(pair, []).append(key)
+    n = {i: sum(i in items for items in sessions.values()) for _, _, i in rows}
+    # Called directly, since a task's worker does not see the changed limit.
+    lists = [(sorted(items), [{"item": i, "n": n[i]} for i in part], uid) for (uid, _), items in sessions.items()
+             for part in itertools.batched(sorted(items), list_size)]
+    kind = pa.schema([("own", pa.list_(pa.string())), ("others", pa.list_(pa.struct([("item", pa.string()), ("n", pa.int64())]))),
+                      ("owner", pa.string())])
+    made = pa.Table.from_pylist([dict(zip(kind.names, x, strict=True)) for x in lists], kind).to_batches(max_chunksize=9)
+    local = [tuple(r.values()) for batch in pair_counts._counted(True)(iter(made)) for r in batch.to_pylist()]
+    frame = spark.createDataFrame(rows, "uid string, session int, item_key string")
+    found = pair_counts.count_pairs(frame, ["uid", "session"], owner="uid", list_size=list_size)
+    expected = sorted((a, b, n[a], n[b], len(keys), len({uid for uid, _ in keys})) for (a, b), keys in want.items())
+    assert sorted(local) == expected
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_cosine_and_jaccard(spark, members):
     df = spark.createDataFrame(members, "uid string, item_key string")
     want = brute_co(members)
