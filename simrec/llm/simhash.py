@@ -161,7 +161,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parts = component_labels(links.select(F.col("a").alias("item_key"), F.col("b").alias("neighbour_key")))
     linked = parts.select(F.col("item_key").alias("fingerprint"), F.col("component").alias("_part"))
     # Only linked fingerprints are regrouped; the others are their own component.
-    joined = nodes.join(linked, "fingerprint", "left")
+    # All sides grow with the documents, so none is gathered for a broadcast.
+    joined = nodes.join(linked.hint("merge"), "fingerprint", "left")
     least = joined.where("_part is not null").groupBy("_part").agg(F.min("_least").alias("_first"))
-    classes = joined.join(least, "_part", "left").select("fingerprint", F.coalesce("_first", "_least").alias("component_id"))
-    return marked.join(classes, "fingerprint").select(doc_id, "fingerprint", "component_id")
+    classes = joined.join(least.hint("merge"), "_part", "left").select("fingerprint", F.coalesce("_first", "_least").alias("component_id"))
+    return marked.join(classes.hint("merge"), "fingerprint").select(doc_id, "fingerprint", "component_id")

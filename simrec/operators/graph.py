@@ -71,7 +71,8 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     grouped minimum and a join, every round shrinks the graph towards stars
     centred on each component's minimum, and it ends after O(log^2 n) rounds.
     Each round's edges are checkpointed, so plans stay small and a lost
-    executor only repeats the last round.
+    executor only repeats the last round.  Nodes are joined by sorting: a
+    broadcast would gather them in the driver's memory, round after round.
     """
     nodes = (edges.select(F.col("item_key").alias("node"))
              .union(edges.select(F.col("neighbour_key").alias("node"))).distinct())
@@ -85,7 +86,7 @@ def component_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     else:
         raise RuntimeError("connected components did not converge")
     labels = links.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return nodes.join(labels, "node", "left").select(
+    return nodes.join(labels.hint("merge"), "node", "left").select(
         F.col("node").alias("item_key"), F.coalesce("component", "node").alias("component"))
 
 
@@ -98,7 +99,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the minimum of u's neighbourhood."""
     adj = _both_ways(links)
     mins = adj.groupBy("u").agg(F.min("v").alias("_mv"))
-    star = adj.join(mins, "u").where(F.col("v") > F.col("u")).select(
+    star = adj.join(mins.hint("merge"), "u").where(F.col("v") > F.col("u")).select(
         F.col("v").alias("hi"), F.least(F.col("u"), F.col("_mv")).alias("lo"))
     return star.distinct()
 
@@ -106,7 +107,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     mins = links.groupBy("hi").agg(F.min("lo").alias("_m"))
-    moved = links.join(mins, "hi").select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
+    moved = links.join(mins.hint("merge"), "hi").select(F.col("lo").alias("hi"), F.col("_m").alias("lo"))
     own = mins.select("hi", F.col("_m").alias("lo"))
     return moved.union(own).where(F.col("hi") != F.col("lo")).distinct()
 
