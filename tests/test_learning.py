@@ -82,6 +82,27 @@ def test_counted_pairs_of_sessions_and_devices(spark, monkeypatch, expanded, lis
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_best_partners_are_the_top_of_the_whole_matrix(spark, members):
+    df = spark.createDataFrame(members, "uid string, item_key string")
+    matrix = {"cosine": similarity.item_similarity(df), "jaccard": similarity.both_ways(similarity.item_similarity_jaccard(df), "jaccard")}
+    want = {(m, r["item_key"], r["neighbour_key"], r["score"]) for m, edges in matrix.items() for r in neighbours.top_k_neighbours(edges, 2).collect()}
+    found = pair_counts.best_partners(df, ["uid"], ["cosine", "jaccard"], 2, list_size=4).collect()
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+
+
+def test_lists_are_sent_to_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pair_counts, "BLOCKS_A_CORE", 1)
+    df = spark.createDataFrame([("u", f"{i}_1") for i in range(300)], "uid string, item_key string")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        sent = pair_counts.count_pairs(df, ["uid"])
+        assert sent.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        assert sent.count() == 300 * 299 // 2
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def test_cosine_and_jaccard(spark, members):
     df = spark.createDataFrame(members, "uid string, item_key string")
     want = brute_co(members)
