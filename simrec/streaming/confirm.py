@@ -85,9 +85,11 @@ def confirm_plays_stream(spark: SparkSession, log_path: str, report_path: str, o
     seen = SeenOffsets(spark, f"{checkpoint.rstrip('/')}/seen")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Whatever reads the batch parses all of both streams, so it is kept and parsed once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         records = seen.fresh(batch.where("record is not null").select("record.*"), batch_id).persist(StorageLevel.MEMORY_AND_DISK)
-        new = batch.where("report is not null").select("report.*").persist(StorageLevel.MEMORY_AND_DISK)
-        held = [records, new]
+        new = batch.where("report is not null").select("report.*")
+        held = [records, batch]
         try:
             clocks = (last_batch(spark, f"{out}/clocks", CLOCKS, batch_id)
                       .unionByName(records.select("topic", "kafka_partition", F.col("kafka_ts").alias("clock")))

@@ -72,3 +72,25 @@ def test_status_does_not_depend_on_batches(spark, scratch):
         assert {r["kafka_offset"]: (r["status"], r["report_id"]) for r in found} == want, name
         kept = confirm.last_batch(spark, f"{path}/out/reports", confirm.REPORTS)
         assert kept.count() < len(reports) / 3, name
+
+
+def test_each_batch_is_read_once(spark, scratch, monkeypatch):
+    log, reports = made_up_input(random.Random(6))
+    spark.createDataFrame(log, PLAY_LOG_SCHEMA).coalesce(1).write.parquet(f"{scratch}/log")
+    texts = [(i, at, "", f'{{"uid":"{uid}","value":{{"contentid":"{aid}"}}}}') for i, (at, uid, aid) in enumerate(reports)]
+    spark.createDataFrame(texts, "report_id long, received_at timestamp, client_ip string, text string").select(
+        "report_id", "received_at", "client_ip", encode_text(F.col("text")).alias("payload")).coalesce(1).write.parquet(f"{scratch}/reports")
+    read, counted = confirm.source.read_report_stream, spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counted.add(batch.num_rows)
+            yield batch
+
+    def counting(*args):
+        found = read(*args)
+        return found.mapInArrow(count, found.schema)
+
+    monkeypatch.setattr(confirm.source, "read_report_stream", counting)
+    confirm.confirm_plays_stream(spark, f"{scratch}/log", f"{scratch}/reports", f"{scratch}/out", f"{scratch}/checkpoint", 1).awaitTermination()
+    assert counted.value == len(reports)
