@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from simrec.functions.timeutil import local_day
+from simrec.operators import daily_similarity
 from simrec.operators.daily_similarity import DailySimilarity
 from simrec.operators.evaluation import prediction_quality
 from simrec.operators.pairs import pairs_between
@@ -63,6 +64,19 @@ def test_lists_after_each_day(spark, scratch):
     assert stored() == changes
 
 
+def test_long_histories_are_kept_as_lists(spark, scratch, monkeypatch):
+    monkeypatch.setattr(daily_similarity, "COUNTED_ITEMS", 4)
+    kept, seen = DailySimilarity(spark, f"{scratch}/state"), set()
+    # "long" passes the limit on the second day, "late" on the third, and "short" never does.
+    days = [{"long": range(3), "late": range(2), "short": range(1, 3)}, {"long": range(2, 40), "late": range(3)}, {"long": range(39, 45), "late": range(1, 9)}]
+    for n, plays in enumerate(days):
+        new = sorted({(uid, f"i{i}") for uid, items in plays.items() for i in items})
+        kept.take(dt.date(2024, 3, 1 + n), spark.createDataFrame(new, "uid string, item_key string"))
+        seen |= set(new)
+        assert {r["item_key"]: r["neighbours"] for r in kept.current().collect()} == plain_lists(seen)
+    assert kept.pairs.read().count() < 10
+
+
 def test_pairs_between_in_small_blocks(spark):
     left = [(g, f"l{i}") for g, n in (("a", 7), ("b", 1), ("c", 3)) for i in range(n)]
     right = [(g, f"k{i}") for g, n in (("a", 5), ("b", 4), ("d", 2)) for i in range(n)]
